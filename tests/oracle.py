@@ -1,0 +1,55 @@
+"""Compare a Spark result with DuckDB's answer to reference SQL over the same
+Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def sql_rows(tables_dir: str, sql: str) -> list[tuple]:
+    con = duck(tables_dir)
+    try:
+        return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+    finally:
+        con.close()
+
+
+def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
+    got = rows_of(df)
+    want = sql_rows(tables_dir, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
