@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_sale_day
 from tillroll.operators import reports as ops
-from tillroll.plans.reports import store_documents
+from tillroll.plans.reports import STORE_SQL, store_documents
+from tillroll.plans.sql import MESSAGES_SQL, MONEY_SUM_SQL, SALE_DAY_SQL
 from tillroll.schema import FEED_FIELDS, FIELD_NAMES, normalised_schema
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table
@@ -47,6 +48,9 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode(read_table(spark, tables_dir, MESSAGES), keep=("partition", "offset"))
 
 
+DECODE_MESSAGES_SQL = "SELECT * EXCLUDE (\"timestamp\") FROM (" + MESSAGES_SQL + ")"
+
+
 def ingest_to_store(spark: SparkSession, messages: DataFrame, store: str) -> DataFrame:
     """Run the ingest stream into ``<store>/data`` until caught up and return
     the stored rows."""
@@ -61,6 +65,9 @@ def ingest_topic_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_to_store(spark, message_stream(spark, tables_dir), store).select(*ARRIVAL_KEY, *FIELD_NAMES)
 
 
+INGEST_TOPIC_TO_STORE_SQL = MESSAGES_SQL
+
+
 def publish_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the decoded topic back out to an output topic as JSON values."""
     out = fresh_dir(spark, "topic_out")
@@ -80,6 +87,14 @@ def ingest_then_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_sales(old_rows.unionByName(new_rows))
 
 
+INGEST_THEN_DAILY_SALES_SQL = (
+    "WITH s AS (SELECT sale_day, Total_Amount FROM (" + STORE_SQL + ") UNION ALL\n"
+    "SELECT " + SALE_DAY_SQL.format(c='"Date"') + " AS sale_day, Total_Amount FROM (" + MESSAGES_SQL + "))\n"
+    'SELECT sale_day AS "Date", ' + MONEY_SUM_SQL.format(c="Total_Amount") + " AS Total_Amount\n"
+    "FROM s WHERE sale_day IS NOT NULL GROUP BY sale_day ORDER BY sale_day"
+)
+
+
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales maintained on the stream itself."""
     out = fresh_dir(spark, "live_daily_sales")
@@ -89,6 +104,13 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_daily_totals(spark, f"{out}/data")
 
 
+STREAM_DAILY_SALES_SQL = (
+    "WITH s AS (SELECT " + SALE_DAY_SQL.format(c='"Date"') + " AS sale_day, Total_Amount FROM (" + MESSAGES_SQL + "))\n"
+    'SELECT sale_day AS "Date", ' + MONEY_SUM_SQL.format(c="Total_Amount") + " AS Total_Amount\n"
+    "FROM s WHERE sale_day IS NOT NULL GROUP BY sale_day ORDER BY sale_day"
+)
+
+
 def live_feed_from_stream(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The twenty latest-arriving messages with the feed columns."""
     out = fresh_dir(spark, "live_feed")
@@ -96,3 +118,9 @@ def live_feed_from_stream(spark: SparkSession, tables_dir: str, n: int = 20) ->
     q = live.write_latest(decoded, f"{out}/data", f"{out}/checkpoint", n=n, trigger=CATCH_UP)
     run_until_caught_up(q)
     return live.read_latest(spark, f"{out}/data", n=n).select(*ARRIVAL_KEY, *FEED_FIELDS)
+
+
+LIVE_FEED_FROM_STREAM_SQL = (
+    'SELECT "partition", "offset", "timestamp", ' + ", ".join(FEED_FIELDS) + " FROM (" + MESSAGES_SQL + ")\n"
+    'ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 20'
+)

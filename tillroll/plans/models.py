@@ -1,0 +1,420 @@
+"""Model jobs over the historical extract (``txn_history``).
+
+Training rows are every history row, repeats included, with missing model
+inputs filled by :data:`tillroll.operators.cleaning.TRAINING_DEFAULTS`.
+Fitted models are saved under the shared folder, keyed by the input folder;
+jobs that score or evaluate load the saved model and fit it only when none
+was saved yet by this application.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.ml import payment, revenue, segments
+from tillroll.ml import recommend as rec
+from tillroll.ml.features import SEGMENT_CATEGORIES, assembler, category_indexer, vector_columns
+from tillroll.ml.persist import load_model, load_or_fit, save_model
+from tillroll.functions.parsing import parse_customer_ref
+from tillroll.operators.cleaning import TRAINING_DEFAULTS, fill_defaults, require
+from tillroll.operators.indexing import category_index_table
+from tillroll.plans.ingest import message_stream
+from tillroll.plans.reports import store_documents
+from tillroll.schema import FIELD_NAMES
+from tillroll.session import dataset_key, fresh_dir, work_dir
+from tillroll.sources.tables import read_table
+from tillroll.streaming.ingest import decode_messages
+from tillroll.streaming.runner import run_until_caught_up
+from tillroll.streaming.scoring import score_stream
+
+HISTORY = "txn_history"
+CATCH_UP = {"availableNow": True}
+
+
+def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, HISTORY)
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fill_defaults(history(spark, tables_dir))
+
+
+def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return work_dir(spark, "models", dataset_key(tables_dir), name)
+
+
+# ---- cleaning and features -------------------------------------------------
+
+
+def fill_training_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every history row with missing model inputs filled."""
+    return training_rows(spark, tables_dir)
+
+
+FILL_TRAINING_DEFAULTS_SQL = "SELECT " + ", ".join(
+    f"COALESCE(\"{n}\", {repr(TRAINING_DEFAULTS[n]) if isinstance(TRAINING_DEFAULTS[n], str) else TRAINING_DEFAULTS[n]}) AS \"{n}\""
+    if n in TRAINING_DEFAULTS
+    else f'"{n}"'
+    for n in FIELD_NAMES
+) + " FROM txn_history"
+
+
+def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows that have every numeric input of the revenue model."""
+    return require(history(spark, tables_dir))
+
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    "SELECT * FROM txn_history WHERE Age IS NOT NULL AND Total_Purchases IS NOT NULL AND Ratings IS NOT NULL"
+)
+
+INDEXED_CATEGORIES = SEGMENT_CATEGORIES + ("Payment_Method",)
+
+
+def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of every categorical model input: ``(column, value, index)``."""
+    return category_index_table(training_rows(spark, tables_dir), INDEXED_CATEGORIES)
+
+
+def _index_categories_sql() -> str:
+    parts = []
+    for c in INDEXED_CATEGORIES:
+        v = f"COALESCE(\"{c}\", 'Unknown')" if c in TRAINING_DEFAULTS else f'"{c}"'
+        parts.append(f"SELECT '{c}' AS \"column\", {v} AS value FROM txn_history")
+    return (
+        "WITH v AS (" + " UNION ALL ".join(parts) + "),\n"
+        "c AS (SELECT \"column\", value, COUNT(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),\n"
+        "r AS (SELECT \"column\", value, CAST(ROW_NUMBER() OVER (PARTITION BY \"column\" ORDER BY n DESC, value) - 1 AS INTEGER) AS \"index\" FROM c)\n"
+        "SELECT * FROM r UNION ALL SELECT \"column\", NULL, CAST(COUNT(*) AS INTEGER) FROM r GROUP BY \"column\""
+    )
+
+
+INDEX_CATEGORIES_SQL = _index_categories_sql()
+
+
+def _segment_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).select(*SEGMENT_CATEGORIES, "Total_Amount", "Age", "Payment_Method")
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-number clustering feature vector of every filled history row."""
+    rows = _segment_inputs(spark, tables_dir).drop("Payment_Method")
+    indexer = category_indexer(SEGMENT_CATEGORIES).fit(rows)
+    vectors = assembler(segments.SEGMENT_FEATURES).transform(indexer.transform(rows))
+    names = ("f_segment", "f_shipping", "f_income", "f_gender", "f_amount", "f_age")
+    return vector_columns(vectors, "features", names).select(*SEGMENT_CATEGORIES, "Total_Amount", "Age", *names)
+
+
+# ---- segments ---------------------------------------------------------------
+
+
+def _segment_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
+    path = model_path(spark, tables_dir, "segments")
+    rows = _segment_inputs(spark, tables_dir)
+    if refit:
+        model = segments.fit_segments(rows)
+        save_model(model, path)
+        return model
+    return load_or_fit(path, lambda: segments.fit_segments(rows))
+
+
+def _clustered(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+    rows = _segment_inputs(spark, tables_dir)
+    return segments.assign_segments(_segment_model(spark, tables_dir, refit), rows)
+
+
+def train_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the three-segment k-means; every filled row with its cluster."""
+    clustered = _clustered(spark, tables_dir, refit=True)
+    return clustered.select(*SEGMENT_CATEGORIES, "Total_Amount", "Age", "Payment_Method", "cluster")
+
+
+def segment_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of the segments under squared Euclidean distance."""
+    clustered = _clustered(spark, tables_dir).cache()
+    try:
+        score = segments.silhouette(clustered)
+        k = clustered.select("cluster").distinct().count()
+    finally:
+        clustered.unpersist()
+    return spark.createDataFrame([(float(score), int(k))], "silhouette double, clusters int")
+
+
+def cluster_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-method mix of each segment."""
+    return segments.cluster_payment_profile(_clustered(spark, tables_dir))
+
+
+def cluster_income_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Income mix of each segment."""
+    return segments.cluster_income_profile(_clustered(spark, tables_dir))
+
+
+# ---- revenue ----------------------------------------------------------------
+
+FOREST_INPUTS = ("Age", "Total_Purchases", "Ratings", "Customer_Segment")
+
+
+def _revenue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).select(*FOREST_INPUTS, "Total_Amount", "Income", "Shipping_Method")
+
+
+def _forest(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
+    path = model_path(spark, tables_dir, "revenue_forest")
+    rows = _revenue_rows(spark, tables_dir)
+    if refit:
+        model = revenue.fit_revenue_forest(rows)
+        save_model(model, path)
+        return model
+    return load_or_fit(path, lambda: revenue.fit_revenue_forest(rows))
+
+
+def train_revenue_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the revenue forest; every training row with its prediction."""
+    model = _forest(spark, tables_dir, refit=True)
+    scored = model.transform(_revenue_rows(spark, tables_dir))
+    return scored.select(*FOREST_INPUTS, "Total_Amount", "prediction")
+
+
+def revenue_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample RMSE and R squared of the revenue forest."""
+    scored = _forest(spark, tables_dir).transform(_revenue_rows(spark, tables_dir))
+    return revenue.regression_metrics(scored)
+
+
+def train_revenue_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save least squares on the forest's four features; its terms."""
+    model = revenue.fit_revenue_linear(_revenue_rows(spark, tables_dir))
+    save_model(model, model_path(spark, tables_dir, "revenue_linear"))
+    return revenue.coefficients(spark, model, ("Age", "Total_Purchases", "Ratings", "Customer_Segment_idx"))
+
+
+def train_revenue_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the six-feature elastic net; its terms."""
+    model = revenue.fit_revenue_elastic_net(_revenue_rows(spark, tables_dir))
+    save_model(model, model_path(spark, tables_dir, "revenue_elastic_net"))
+    terms = ("Age", "Total_Purchases", "Ratings", "Customer_Segment_idx", "Income_idx", "Shipping_Method_idx")
+    return revenue.coefficients(spark, model, terms)
+
+
+def _filled_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fill_defaults(store_documents(spark, tables_dir))
+
+
+def score_revenue_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored document scored with the saved revenue forest."""
+    model = _forest(spark, tables_dir)
+    return model.transform(_filled_store(spark, tables_dir)).select("_id", "prediction")
+
+
+def save_and_reload(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Save the revenue forest to ``path`` (replacing what is there), load it
+    back and score the training rows with both: ``prediction_saved`` and
+    ``prediction_reloaded`` side by side."""
+    model = _forest(spark, tables_dir)
+    save_model(model, path)
+    reloaded = load_model(path)
+    rows = _revenue_rows(spark, tables_dir).select(*FOREST_INPUTS)
+    first = model.transform(rows).select(*FOREST_INPUTS, F.col("prediction").alias("prediction_saved"))
+    return reloaded.transform(first).select(
+        *FOREST_INPUTS, "prediction_saved", F.col("prediction").alias("prediction_reloaded")
+    )
+
+
+# ---- payment method ---------------------------------------------------------
+
+PAYMENT_INPUTS = ("Customer_Segment", "Shipping_Method", "Income", "Total_Amount")
+
+
+def _payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).select(*PAYMENT_INPUTS, "Payment_Method")
+
+
+def _classifier(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
+    path = model_path(spark, tables_dir, "payment_classifier")
+    rows = _payment_rows(spark, tables_dir)
+    if refit:
+        model = payment.fit_payment_classifier(rows)
+        save_model(model, path)
+        return model
+    return load_or_fit(path, lambda: payment.fit_payment_classifier(rows))
+
+
+def _payment_scored(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+    model = _classifier(spark, tables_dir, refit)
+    rows = _payment_rows(spark, tables_dir).where(F.col("Payment_Method").isNotNull())
+    return payment.score_payment(model, rows)
+
+
+def train_payment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the payment-method forest; every labelled row scored."""
+    scored = _payment_scored(spark, tables_dir, refit=True)
+    return scored.select(*PAYMENT_INPUTS, "Payment_Method", "predicted", "confidence")
+
+
+def payment_classifier_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample accuracy and weighted F1 of the payment-method classifier."""
+    return payment.classification_metrics(_payment_scored(spark, tables_dir))
+
+
+def score_payment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored document scored with the saved classifier (no label read)."""
+    model = _classifier(spark, tables_dir)
+    docs = _filled_store(spark, tables_dir).select("_id", *PAYMENT_INPUTS)
+    return payment.score_payment(model, docs).select("_id", "predicted", "confidence")
+
+
+# ---- stream scoring -----------------------------------------------------------
+
+
+def _filled_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fill_defaults(decode_messages(message_stream(spark, tables_dir), keep=("partition", "offset")))
+
+
+def score_stream_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every arriving message scored with the saved revenue forest."""
+    model = _forest(spark, tables_dir)
+    out = fresh_dir(spark, "scored_revenue")
+    (q,) = score_stream(
+        _filled_message_stream(spark, tables_dir),
+        model.transform,
+        ("partition", "offset", "prediction"),
+        store=(f"{out}/data", f"{out}/checkpoint"),
+        trigger=CATCH_UP,
+    )
+    run_until_caught_up(q)
+    return spark.read.parquet(f"{out}/data")
+
+
+def score_stream_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every arriving message scored with the saved classifier, delivered to a
+    store sink and a JSON topic sink; returns the store sink's rows."""
+    model = _classifier(spark, tables_dir)
+    out = fresh_dir(spark, "scored_payment")
+    queries = score_stream(
+        _filled_message_stream(spark, tables_dir),
+        lambda df: payment.score_payment(model, df),
+        ("partition", "offset", "predicted", "confidence"),
+        store=(f"{out}/store", f"{out}/store_checkpoint"),
+        topic=(f"{out}/topic", f"{out}/topic_checkpoint"),
+        trigger=CATCH_UP,
+    )
+    for q in queries:
+        run_until_caught_up(q)
+    return spark.read.parquet(f"{out}/store")
+
+
+# ---- recommender --------------------------------------------------------------
+
+
+def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.ratings_table(training_rows(spark, tables_dir))
+
+
+def _fit_and_save_recommender(spark: SparkSession, tables_dir: str, path: str):
+    ratings = _ratings(spark, tables_dir)
+    customers = rec.customer_table(ratings)
+    items = rec.item_table(_product_types(spark, tables_dir))
+    # Written once and read back, so the numbering stays fixed for the model.
+    customers.write.mode("overwrite").parquet(f"{path}/customers")
+    items.write.mode("overwrite").parquet(f"{path}/items")
+    customers = spark.read.parquet(f"{path}/customers")
+    items = spark.read.parquet(f"{path}/items")
+    model = rec.fit_recommender(rec.index_ratings(ratings, customers, items))
+    model.write().overwrite().save(f"{path}/model")
+    return model, customers, items
+
+
+def _recommender(spark: SparkSession, tables_dir: str, refit: bool = False):
+    path = model_path(spark, tables_dir, "recommender")
+    if not refit:
+        try:
+            return rec.load_recommender(spark, path)
+        except Exception:
+            pass
+    return _fit_and_save_recommender(spark, tables_dir, path)
+
+
+def item_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommender's product dictionary, written and read back."""
+    path = fresh_dir(spark, "item_labels")
+    rec.item_table(_product_types(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).select("Product_Type")
+
+
+def customer_index_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommender's customer dictionary, written and read back."""
+    path = fresh_dir(spark, "customer_index")
+    rec.customer_table(_ratings(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+CUSTOMER_INDEX_TABLE_SQL = (
+    "WITH c AS (SELECT CAST(Customer_ID AS BIGINT) AS Customer_ID, COUNT(*) AS n FROM txn_history "
+    "WHERE Customer_ID IS NOT NULL GROUP BY 1)\n"
+    "SELECT Customer_ID, CAST(ROW_NUMBER() OVER (ORDER BY n DESC, CAST(Customer_ID AS VARCHAR)) - 1 AS INTEGER) AS \"user\" FROM c"
+)
+
+ITEM_LABEL_TABLE_SQL = (
+    "WITH c AS (SELECT COALESCE(Product_Type, 'Unknown') AS label, COUNT(*) AS n FROM txn_history GROUP BY 1)\n"
+    "SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, label) - 1 AS INTEGER) AS \"index\", label FROM c"
+)
+
+
+def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the recommender with its tables; each rated pair with its
+    predicted score."""
+    model, customers, items = _recommender(spark, tables_dir, refit=True)
+    pairs = rec.index_ratings(_ratings(spark, tables_dir), customers, items).select(
+        "Customer_ID", "Product_Type", "user", "item"
+    ).distinct()
+    return rec.predict(model, pairs).select("Customer_ID", "Product_Type", "prediction")
+
+
+def recommender_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample RMSE over the rating rows."""
+    model, customers, items = _recommender(spark, tables_dir)
+    scored = rec.predict(model, rec.index_ratings(_ratings(spark, tables_dir), customers, items))
+    err = F.col("prediction") - F.col("Ratings")
+    return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("ratings"))
+
+
+def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted ratings of stored customer-product pairs known to the model."""
+    model, customers, items = _recommender(spark, tables_dir)
+    docs = store_documents(spark, tables_dir).select(
+        "_id", "Customer_ID", F.coalesce("Product_Type", F.lit("Unknown")).alias("Product_Type")
+    )
+    return rec.predict(model, rec.index_ratings(docs, customers, items)).select(
+        "_id", "Customer_ID", "Product_Type", "prediction"
+    )
+
+
+def recommend_for_requests(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Answer every logged recommendation request with the customer's best
+    ``n`` product types; requests naming nobody known get no rows."""
+    model, customers, items = _recommender(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "rec_requests").select(
+        "request_id", parse_customer_ref("customer_ref").alias("Customer_ID")
+    )
+    named = requests.join(customers, "Customer_ID")
+    lists = rec.recommend(model, customers, items, users=named, n=n)
+    return named.join(lists, "user").select("request_id", F.col("rank").cast("int").alias("rank"), "Product_Type", "score")
+
+
+def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The best ``n`` product types of every known customer, written as a table."""
+    model, customers, items = _recommender(spark, tables_dir)
+    lists = rec.recommend(model, customers, items, n=n)
+    out = lists.join(customers, "user").select(
+        "Customer_ID", F.col("rank").cast("int").alias("rank"), "Product_Type", "score"
+    )
+    path = fresh_dir(spark, "recommendations")
+    out.write.parquet(path)
+    return spark.read.parquet(path)

@@ -44,3 +44,30 @@ STORE_SQL = (
     + SALE_DAY_SQL.format(c='"Date"')
     + " AS sale_day\nFROM txn_store"
 )
+
+
+def _json_field_sql(name: str, kind: str) -> str:
+    path = f"'$.\"{name}\"'"
+    t = f"json_type(j, {path})"
+    if kind == "string":
+        return (
+            f"CASE WHEN {t} = 'VARCHAR' THEN NULLIF(json_extract_string(j, {path}), '\"NaN\"') "
+            f"WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN CAST(json_extract(j, {path}) AS VARCHAR) END "
+            f'AS "{name}"'
+        )
+    number = f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, {path}) AS DOUBLE) END"
+    if name in ID_FIELDS:
+        return f"CASE WHEN ({number}) = round({number}) THEN TRY_CAST({number} AS BIGINT) END AS \"{name}\""
+    return f'{number} AS "{name}"'
+
+
+# Every topic message decoded into the normalised record, after its arrival
+# key. The bare NaN token (a missing cell) is read as JSON null, which the
+# normalised record treats alike; a value that is not one JSON object gives
+# a row of nulls.
+MESSAGES_SQL = (
+    'SELECT "partition", "offset", "timestamp",\n  '
+    + ",\n  ".join(_json_field_sql(n, k) for n, k in FIELDS)
+    + "\nFROM (SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM (\n"
+    "  SELECT *, regexp_replace(decode(\"value\"), '(:\\s*)NaN(\\s*[,}])', '\\1null\\2', 'g') AS t FROM txn_messages))"
+)
