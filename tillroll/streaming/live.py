@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.parsing import money, parse_sale_day
 from tillroll.schema import FEED_FIELDS
@@ -79,8 +78,8 @@ def write_latest(
     """Keep the ``n`` latest-arrived rows of a stream in ``path``.
 
     Each batch takes its own top ``n`` (a per-task top-k, no full sort), merges
-    it with the previous batches' top ``n`` and writes the merged ``n`` rows
-    under its epoch folder.
+    it with the previous batch's ``n`` rows and writes the merged ``n`` rows
+    under its epoch folder; the state carried between batches is ``n`` rows.
     """
     keep = list(order_by) + list(cols)
     ordering = [F.desc(c) for c in order_by]
@@ -88,11 +87,11 @@ def write_latest(
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         top = batch.select(*keep).orderBy(*ordering).limit(n)
-        try:
-            before = session.read.parquet(path).where(F.col(EPOCH) < batch_id).select(*keep)
-            top = top.unionByName(before.orderBy(*ordering).limit(n))
-        except AnalysisException:
-            pass
+        if batch_id > 0:
+            # Every batch writes its folder, so the previous one holds the
+            # feed as of the last committed batch: at most n rows.
+            before = session.read.parquet(_epoch_dir(path, batch_id - 1)).select(*keep)
+            top = top.unionByName(before)
         top.orderBy(*ordering).limit(n).write.mode("overwrite").parquet(_epoch_dir(path, batch_id))
 
     writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
