@@ -220,3 +220,16 @@ def test_recommendation_jobs_agree(spark, sf001):
     for r in ranks:
         scores = [s for _, s in sorted((x["rank"], x["score"]) for x in r.l)]
         assert scores == sorted(scores, reverse=True) and len(scores) == 5
+
+
+def test_segments_are_nearest_to_their_own_mean(spark, sf001):
+    out = models.train_segments(spark, sf001)
+    model = load_model(models.model_path(spark, sf001, "segments"))
+    rows = model.transform(models._segment_inputs(spark, sf001)).select("features", "cluster").collect()
+    x = np.array([r.features.toArray() for r in rows])
+    y = np.array([r.cluster for r in rows])
+    assert sorted(set(y)) == [0, 1, 2] and out.count() == len(rows)
+    centres = np.array([x[y == c].mean(0) for c in range(3)])
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    own = d[np.arange(len(x)), y]
+    assert (own <= d.min(1) + 1e-9).mean() >= 0.999

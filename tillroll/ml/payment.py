@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.ml.features import assembler, category_indexer, idx
+from tillroll.ml.features import assembler, category_indexer, idx, spread
 
 LABEL = "Payment_Method"
 CATEGORIES: tuple[str, ...] = ("Customer_Segment", "Shipping_Method", "Income")
@@ -27,7 +27,7 @@ def fit_payment_classifier(
     df: DataFrame, num_trees: int = 50, max_depth: int = 5, max_bins: int = 64, seed: int = 42
 ) -> PipelineModel:
     """Fit on rows with a payment method; returns the scoring pipeline."""
-    labelled = df.where(F.col(LABEL).isNotNull())
+    labelled = spread(df.where(F.col(LABEL).isNotNull()))
     labels = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc").fit(labelled)
     forest = RandomForestClassifier(
         featuresCol="features",

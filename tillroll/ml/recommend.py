@@ -5,9 +5,10 @@ Repeated customer-product pairs stay separate ratings. Customers and product
 types are numbered by the dense tables of :mod:`tillroll.operators.indexing`,
 which are saved beside the model so that ids can be looked up later.
 
-Scale notes: the customer table grows with the data and is joined by a
-shuffle (adaptive execution splits a hot customer's partition); the item
-table has one row per product type and is broadcast after a size check. A
+Scale notes: the customer table grows with the data; it is broadcast only
+while it passes a row-count check and otherwise joined by a shuffle (adaptive
+execution splits a hot customer's partition). The item table has one row per
+product type and is broadcast after the same check. A
 recommendation list scores every product type for a customer, which is the
 size of the catalogue of product types, then keeps the best ``n``.
 """
@@ -46,9 +47,13 @@ def item_table(ratings: DataFrame) -> DataFrame:
 
 
 def index_ratings(ratings: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Attach ``user`` and ``item`` numbers; pairs unknown to either table drop out."""
+    """Attach ``user`` and ``item`` numbers; pairs unknown to either table drop out.
+
+    Both dictionaries are broadcast while they pass the row-count check; a
+    customer table beyond it is joined by a shuffle, where adaptive execution
+    splits the partition of a hot customer (the walk-in account)."""
     by_label = broadcast_if_small(items.select(F.col("label").alias("Product_Type"), F.col("index").alias(ITEM)))
-    return ratings.join(customers, "Customer_ID").join(by_label, "Product_Type")
+    return ratings.join(broadcast_if_small(customers), "Customer_ID").join(by_label, "Product_Type")
 
 
 def fit_recommender(

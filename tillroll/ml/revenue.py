@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.ml.features import assembler, category_indexer, idx
+from tillroll.ml.features import assembler, category_indexer, idx, spread
 
 LABEL = "Total_Amount"
 FOREST_FEATURES: tuple[str, ...] = ("Age", "Total_Purchases", "Ratings", idx("Customer_Segment"))
@@ -35,7 +35,7 @@ def fit_revenue_forest(
         seed=seed,
     )
     stages = [category_indexer(["Customer_Segment"]), assembler(FOREST_FEATURES), forest]
-    return Pipeline(stages=stages).fit(df)
+    return Pipeline(stages=stages).fit(spread(df))
 
 
 def fit_revenue_linear(df: DataFrame) -> PipelineModel:

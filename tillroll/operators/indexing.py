@@ -60,17 +60,16 @@ def category_index_table(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     a small, bounded set.
     """
     cols = list(cols)
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("_kv")
-    ).select("_kv.column", "_kv.value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    long = df.select(F.explode(pairs).alias("_kv")).select("_kv.column", "_kv.value")
     counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("_count"))
+    # One slot row per column, ranked after every real value.
+    slots = (
+        df.sparkSession.range(1)
+        .select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column"))
+        .select("column", F.lit(None).cast("string").alias("value"), F.lit(-1).cast("long").alias("_count"))
+    )
     by_column = Window.partitionBy("column").orderBy(F.desc("_count"), F.asc("value"))
-    ranked = counts.select("column", "value", (F.row_number().over(by_column) - 1).cast("int").alias("index"))
-    columns = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    sizes = ranked.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("index"))
-    slots = columns.join(sizes, "column", "left").select(
-        "column", F.lit(None).cast("string").alias("value"), F.coalesce("index", F.lit(0)).alias("index")
+    return counts.unionByName(slots).select(
+        "column", "value", (F.row_number().over(by_column) - 1).cast("int").alias("index")
     )
-    return ranked.unionByName(slots)

@@ -22,8 +22,10 @@ from tillroll.sources.store import normalise_store
 from tillroll.sources.tables import read_table
 
 
-def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalise_store(read_table(spark, tables_dir, "txn_store"))
+def store_documents(spark: SparkSession, tables_dir: str, **equals: str) -> DataFrame:
+    """The normalised store; ``equals`` filters text fields exactly (see
+    :func:`tillroll.sources.store.normalise_store`)."""
+    return normalise_store(read_table(spark, tables_dir, "txn_store"), **equals)
 
 
 def read_store_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ DAILY_SALES_IN_RANGE_SQL = _DAILY.replace("{where}", "AND sale_day BETWEEN DATE
 
 def daily_sales_for_product_type(spark: SparkSession, tables_dir: str, product_type: str = "Tea") -> DataFrame:
     """Daily sales of one product type, matched exactly."""
-    return ops.daily_sales(store_documents(spark, tables_dir), product_type=product_type)
+    docs = store_documents(spark, tables_dir, **({"Product_Type": product_type} if product_type else {}))
+    return ops.daily_sales(docs, product_type=product_type)
 
 
 DAILY_SALES_FOR_PRODUCT_TYPE_SQL = _DAILY.replace("{where}", "AND Product_Type = 'Tea'")
@@ -71,7 +74,8 @@ def daily_sales_for_category(
     spark: SparkSession, tables_dir: str, product_category: str = "Grocery"
 ) -> DataFrame:
     """Daily sales of one product category, matched exactly."""
-    return ops.daily_sales(store_documents(spark, tables_dir), product_category=product_category)
+    docs = store_documents(spark, tables_dir, **({"Product_Category": product_category} if product_category else {}))
+    return ops.daily_sales(docs, product_category=product_category)
 
 
 DAILY_SALES_FOR_CATEGORY_SQL = _DAILY.replace("{where}", "AND Product_Category = 'Grocery'")
@@ -142,8 +146,13 @@ ORDER_STATUS_DISTRIBUTION_SQL = (
 
 
 def latest_transactions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The live feed: the latest stored documents by ``_id``, newest first."""
-    return ops.latest(store_documents(spark, tables_dir), n=n, order_by=("_id",), cols=FEED_FIELDS)
+    """The live feed: the latest stored documents by ``_id``, newest first.
+
+    The top ``n`` is taken on the stored documents (a per-task top-k on the
+    raw ``_id``) and only those ``n`` rows are normalised."""
+    raw = read_table(spark, tables_dir, "txn_store")
+    newest = raw.orderBy(F.desc("_id")).limit(n)
+    return ops.latest(normalise_store(newest), n=n, order_by=("_id",), cols=FEED_FIELDS)
 
 
 LATEST_TRANSACTIONS_SQL = (
@@ -196,7 +205,7 @@ FILTER_DATE_RANGE_SQL = (
 
 def filter_product_type(spark: SparkSession, tables_dir: str, product_type: str = "Drone") -> DataFrame:
     """Stored documents of one product type, matched exactly."""
-    docs = store_documents(spark, tables_dir)
+    docs = store_documents(spark, tables_dir, **({"Product_Type": product_type} if product_type else {}))
     return for_product_type(docs, product_type).select("_id", "Product_Type")
 
 

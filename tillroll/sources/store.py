@@ -9,8 +9,10 @@ as NaN (doubles) or as the quoted ``"NaN"`` marker (text), sometimes as null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import normalise_record
+from tillroll.schema import MISSING_TEXT, TEXT_FIELDS
 
 
 def read_store(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
@@ -19,8 +21,19 @@ def read_store(spark: SparkSession, path: str, format: str = "parquet", **option
     return spark.read.format(format).options(**options).load(path)
 
 
-def normalise_store(docs: DataFrame) -> DataFrame:
+def normalise_store(docs: DataFrame, **equals: str) -> DataFrame:
     """Stored documents in the typed form every report reads: whole-number ids
     as ``bigint``, NaN and ``"NaN"`` markers as null, ``Total_Amount`` parsed to
-    double, plus ``sale_day`` parsed from ``Date``. One row per document."""
+    double, plus ``sale_day`` parsed from ``Date``. One row per document.
+
+    ``equals`` keeps only documents whose text field equals a value exactly
+    (``Product_Type="Tea"``). The test runs on the stored text, before
+    normalising, where the Parquet reader can use it to skip row groups; for
+    any value other than the missing marker it keeps the same documents as
+    testing the normalised field.
+    """
+    for field, value in equals.items():
+        if field not in TEXT_FIELDS or value == MISSING_TEXT:
+            raise ValueError(f"cannot match {field} = {value!r} on stored text")
+        docs = docs.where(F.col(field) == F.lit(value))
     return normalise_record(docs, keep=("_id",), with_sale_day=True)
