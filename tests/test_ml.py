@@ -12,7 +12,7 @@ from tillroll.operators.cleaning import fill_defaults, require
 from tillroll.operators.indexing import category_index_table, sequential_index
 from tillroll.plans import models
 
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 def test_sequential_index_is_dense_and_ordered(spark):

@@ -6,11 +6,12 @@ from tillroll.operators import reports as ops
 from tillroll.plans import reports
 from tillroll.sources.store import normalise_store
 
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 D = dt.date
 
-# Hand-worked store rows: amounts and dates as text, an empty cell is null.
+# Hand-worked store rows, made up for the test: amounts and dates as text,
+# None is a missing cell.
 ROWS = [
     ("1", 1.0, "Ann", "1/5/2023", "100.50", "Tea", "Shipped"),
     ("2", 1.0, "Ann", "01/05/2023", "49.50", "Lamp", "Shipped"),

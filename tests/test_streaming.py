@@ -11,7 +11,7 @@ from tillroll.streaming import live
 from tillroll.streaming.ingest import decode_messages, ingest
 from tillroll.streaming.runner import run_until_caught_up
 
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 @pytest.mark.parametrize(

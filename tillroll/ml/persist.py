@@ -1,4 +1,8 @@
-"""Saving and loading fitted models."""
+"""Saving and loading fitted models and the tables kept beside them.
+
+A save replaces an earlier copy only when this process wrote that copy
+itself; a folder it did not write is never deleted, and saving there fails.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,33 @@ from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame
 
 M = TypeVar("M")
 
+# Folders written by this process; only these are ever replaced.
+_WRITTEN: set[str] = set()
+
+
+def _key(path: str) -> str:
+    return path.rstrip("/")
+
 
 def save_model(model: MLWritable, path: str) -> None:
-    """Save a fitted model, replacing any model already at ``path``."""
-    model.write().overwrite().save(path)
+    """Save a fitted model at ``path``, replacing a copy this process saved
+    there before."""
+    writer = model.write()
+    if _key(path) in _WRITTEN:
+        writer = writer.overwrite()
+    writer.save(path)
+    _WRITTEN.add(_key(path))
+
+
+def save_table(df: DataFrame, path: str) -> None:
+    """Write a Parquet table at ``path``, replacing a copy this process wrote."""
+    mode = "overwrite" if _key(path) in _WRITTEN else "error"
+    df.write.mode(mode).parquet(path)
+    _WRITTEN.add(_key(path))
 
 
 def load_model(path: str) -> PipelineModel:

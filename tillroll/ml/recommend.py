@@ -19,8 +19,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.ml.persist import save_model, save_table
 from tillroll.operators.indexing import frequency_index
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, decode_labels
 
 USER, ITEM, RATING = "user", "item", "Ratings"
 
@@ -77,9 +78,9 @@ def fit_recommender(
 
 def save_recommender(model: ALSModel, customers: DataFrame, items: DataFrame, path: str) -> None:
     """Save the model with its customer and item tables beside it."""
-    model.write().overwrite().save(f"{path}/model")
-    customers.write.mode("overwrite").parquet(f"{path}/customers")
-    items.write.mode("overwrite").parquet(f"{path}/items")
+    save_model(model, f"{path}/model")
+    save_table(customers, f"{path}/customers")
+    save_table(items, f"{path}/items")
 
 
 def load_recommender(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
@@ -115,8 +116,7 @@ def recommend(
     scored = lists.select(USER, F.explode("recommendations").alias("_r")).select(
         USER, F.col("_r").getField(ITEM).alias(ITEM), F.col("_r").getField("rating").cast("double").alias("score")
     )
-    names = broadcast_if_small(items.select(F.col("index").alias(ITEM), F.col("label").alias("Product_Type")))
-    named = scored.join(names, ITEM)
+    named = decode_labels(scored, items, index_col=ITEM)
     best = Window.partitionBy(USER).orderBy(F.desc("score"), F.asc("Product_Type"))
     ranked = named.select(USER, F.row_number().over(best).alias("rank"), "Product_Type", "score")
     return ranked.where(F.col("rank") <= n)

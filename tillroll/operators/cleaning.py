@@ -86,3 +86,21 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, float | str] = TRAINING_
 def require(df: DataFrame, cols: Iterable[str] = REVENUE_NUMERIC_INPUTS) -> DataFrame:
     """Keep only rows where every column of ``cols`` is non-null."""
     return df.dropna(how="any", subset=list(cols))
+
+
+def prepare_training(
+    df: DataFrame,
+    missing: str = "fill",
+    required: Iterable[str] = REVENUE_NUMERIC_INPUTS,
+    defaults: Mapping[str, float | str] = TRAINING_DEFAULTS,
+) -> DataFrame:
+    """Training rows with missing model inputs handled.
+
+    ``missing="fill"`` fills them with ``defaults`` (so no row is lost and a
+    missing label is learnt as 0); ``missing="drop"`` first drops rows missing
+    any ``required`` input, then fills what remains.
+    """
+    if missing not in ("fill", "drop"):
+        raise ValueError("missing must be 'fill' or 'drop'")
+    rows = require(df, required) if missing == "drop" else df
+    return fill_defaults(rows, defaults)

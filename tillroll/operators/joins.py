@@ -38,3 +38,20 @@ def attach_predictions(
     if dup:
         raise ValueError(f"predictions hold more than one row for some key of {keys}")
     return df.join(broadcast_if_small(predictions), keys, "left")
+
+
+def decode_labels(
+    df: DataFrame,
+    labels: DataFrame,
+    index_col: str = "item",
+    label_index: str = "index",
+    label_col: str = "label",
+    output: str = "Product_Type",
+) -> DataFrame:
+    """Turn index numbers back into names with a ``(index, label)`` table.
+
+    The label table has one row per index (a dictionary of categories); it is
+    broadcast after a row-count check. Rows whose index has no label drop out.
+    """
+    names = labels.select(F.col(label_index).alias(index_col), F.col(label_col).alias(output))
+    return df.join(broadcast_if_small(names), index_col)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.ml import payment, revenue, segments
 from tillroll.ml import recommend as rec
 from tillroll.ml.features import SEGMENT_CATEGORIES, assembler, category_indexer, vector_columns
-from tillroll.ml.persist import load_model, load_or_fit, save_model
+from tillroll.ml.persist import load_model, load_or_fit, save_model, save_table
 from tillroll.functions.parsing import parse_customer_ref
 from tillroll.operators.cleaning import TRAINING_DEFAULTS, fill_defaults, require
 from tillroll.operators.indexing import category_index_table
@@ -318,12 +318,12 @@ def _fit_and_save_recommender(spark: SparkSession, tables_dir: str, path: str):
     customers = rec.customer_table(ratings)
     items = rec.item_table(_product_types(spark, tables_dir))
     # Written once and read back, so the numbering stays fixed for the model.
-    customers.write.mode("overwrite").parquet(f"{path}/customers")
-    items.write.mode("overwrite").parquet(f"{path}/items")
+    save_table(customers, f"{path}/customers")
+    save_table(items, f"{path}/items")
     customers = spark.read.parquet(f"{path}/customers")
     items = spark.read.parquet(f"{path}/items")
     model = rec.fit_recommender(rec.index_ratings(ratings, customers, items))
-    model.write().overwrite().save(f"{path}/model")
+    save_model(model, f"{path}/model")
     return model, customers, items
 
 

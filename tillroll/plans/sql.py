@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' own tests: the normalised store and sale
+"""DuckDB SQL stating what the jobs return, used by their tests: the normalised store and sale
 day rules written for DuckDB over the same tables, registered as views under
 their table names."""
 
