@@ -40,7 +40,8 @@ def test_restart_lands_every_message_once(spark, sf0001):
     work = tempfile.mkdtemp(prefix="resume-")
     topic, store, ck = os.path.join(work, "topic"), os.path.join(work, "store"), os.path.join(work, "ck")
     ts = F.col("timestamp")
-    parts = [ts < "2024-09-01", (ts >= "2024-09-01") & (ts < "2024-11-01"), ts >= "2024-11-01"]
+    sep, nov = (F.lit(t).cast("timestamp") for t in ("2024-09-01T00:00:00Z", "2024-11-01T00:00:00Z"))
+    parts = [ts < sep, (ts >= sep) & (ts < nov), ts >= nov]
     for i, cond in enumerate(parts):
         messages.where(cond).write.parquet(os.path.join(topic, f"part{i}"))
         run_until_caught_up(ingest(read_messages(spark, topic, recursiveFileLookup="true"), store, ck))
@@ -75,3 +76,49 @@ def test_live_feed_merges_batches(spark, sf0001):
         for r in messages.orderBy(F.desc("timestamp"), F.desc("partition"), F.desc("offset")).limit(20).collect()
     ]
     assert got == want
+
+
+def test_attach_predictions_on_a_stream(spark, sf0001):
+    """A stream joined to a static per-key table keeps one row per message."""
+    from tillroll.operators.joins import attach_predictions
+
+    keys = ["Age", "Gender", "Product_Category"]
+    decoded = decode_messages(read_table(spark, sf0001, "txn_messages"))
+    static = decoded.where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).groupBy(*keys).count().withColumnRenamed("count", "prediction")
+    work = tempfile.mkdtemp(prefix="attach-")
+    stream = decode_messages(jobs.message_stream(spark, sf0001))
+    q = (
+        attach_predictions(stream, static, keys)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(work, "ck"))
+        .trigger(availableNow=True)
+        .start(os.path.join(work, "out"))
+    )
+    run_until_caught_up(q)
+    out = spark.read.parquet(os.path.join(work, "out"))
+    batch = attach_predictions(decoded, static, keys)
+    assert out.count() == decoded.count()
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_scoring_sinks_agree(spark, sf0001):
+    from tillroll.plans import models
+    from tillroll.session import fresh_dir
+    from tillroll.ml import payment
+    from tillroll.operators.cleaning import fill_defaults
+    from tillroll.streaming.scoring import score_stream
+
+    model = models._classifier(spark, sf0001)
+    out = fresh_dir(spark, "sinks")
+    stream = fill_defaults(decode_messages(jobs.message_stream(spark, sf0001), keep=("partition", "offset")))
+    cols = ("partition", "offset", "predicted", "confidence")
+    for q in score_stream(stream, lambda df: payment.score_payment(model, df), cols,
+                          store=(out + "/store", out + "/store_ck"), topic=(out + "/topic", out + "/topic_ck"),
+                          trigger={"availableNow": True}):
+        run_until_caught_up(q)
+    store = spark.read.parquet(out + "/store")
+    topic = spark.read.schema("value string").json(out + "/topic").select(
+        F.from_json("value", "partition int, offset bigint, predicted string, confidence double").alias("r")
+    ).select("r.*")
+    assert store.count() == read_table(spark, sf0001, "txn_messages").count()
+    assert store.exceptAll(topic).count() == 0 and topic.exceptAll(store).count() == 0
