@@ -2,12 +2,15 @@
 
 A save replaces an earlier copy only when this process wrote that copy
 itself; a folder it did not write is never deleted, and saving there fails.
+
+Loaded models are kept per application and path, so jobs that score with the
+same saved model read it once; saving to a path replaces what is kept for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import TypeVar
+from typing import TypeVar, cast
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
@@ -18,6 +21,16 @@ M = TypeVar("M")
 # Folders written by this process; only these are ever replaced.
 _WRITTEN: set[str] = set()
 
+# Loaded (or just saved) models by (application id, path).
+_LOADED: dict[tuple[str, str], object] = {}
+
+
+def _app() -> str:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return sc.applicationId if sc is not None else ""
+
 
 def _key(path: str) -> str:
     return path.rstrip("/")
@@ -31,6 +44,7 @@ def save_model(model: MLWritable, path: str) -> None:
         writer = writer.overwrite()
     writer.save(path)
     _WRITTEN.add(_key(path))
+    _LOADED[(_app(), _key(path))] = model
 
 
 def save_table(df: DataFrame, path: str) -> None:
@@ -40,8 +54,20 @@ def save_table(df: DataFrame, path: str) -> None:
     _WRITTEN.add(_key(path))
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, cached: bool = True) -> PipelineModel:
+    """The pipeline saved at ``path``; ``cached=False`` always reads it from
+    storage."""
+    return load_with(PipelineModel.load, path, cached)
+
+
+def load_with(loader: Callable[[str], M], path: str, cached: bool = True) -> M:
+    """Load with ``loader``, reusing a model already loaded in this application."""
+    key = (_app(), _key(path))
+    if cached and key in _LOADED:
+        return cast(M, _LOADED[key])
+    model = loader(path)
+    _LOADED[key] = model
+    return model
 
 
 def load_or_fit(path: str, fit: Callable[[], M], load: Callable[[str], M] = load_model) -> M:

@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.ml.persist import save_model, save_table
+from tillroll.ml.persist import load_with, save_model, save_table
 from tillroll.operators.indexing import frequency_index
 from tillroll.operators.joins import broadcast_if_small, decode_labels
 
@@ -86,7 +86,7 @@ def save_recommender(model: ALSModel, customers: DataFrame, items: DataFrame, pa
 def load_recommender(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
     """The saved model, customer table and item table."""
     return (
-        ALSModel.load(f"{path}/model"),
+        load_with(ALSModel.load, f"{path}/model"),
         spark.read.parquet(f"{path}/customers"),
         spark.read.parquet(f"{path}/items"),
     )

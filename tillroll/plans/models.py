@@ -215,7 +215,7 @@ def save_and_reload(spark: SparkSession, tables_dir: str, path: str) -> DataFram
     ``prediction_reloaded`` side by side."""
     model = _forest(spark, tables_dir)
     save_model(model, path)
-    reloaded = load_model(path)
+    reloaded = load_model(path, cached=False)
     rows = _revenue_rows(spark, tables_dir).select(*FOREST_INPUTS)
     first = model.transform(rows).select(*FOREST_INPUTS, F.col("prediction").alias("prediction_saved"))
     return reloaded.transform(first).select(
