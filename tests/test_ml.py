@@ -233,3 +233,20 @@ def test_segments_are_nearest_to_their_own_mean(spark, sf001):
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
     own = d[np.arange(len(x)), y]
     assert (own <= d.min(1) + 1e-9).mean() >= 0.999
+
+
+def test_silhouette_table_matches_evaluator(spark, sf001):
+    clustered = models._clustered(spark, sf001).cache()
+    row = segments.silhouette_table(clustered, dim=len(segments.SEGMENT_FEATURES)).first()
+    assert row.clusters == 3
+    assert row.silhouette == pytest.approx(segments.silhouette(clustered), abs=1e-9)
+    clustered.unpersist()
+
+
+def test_silhouette_table_on_planted_rows(spark):
+    df = planted_rows(spark, n=90)
+    clustered = segments.assign_segments(segments.fit_segments(df), df)
+    row = segments.silhouette_table(clustered, dim=6).first()
+    assert row.silhouette == pytest.approx(segments.silhouette(clustered), abs=1e-9) and row.silhouette > 0.9
+    with pytest.raises(ValueError):
+        segments.silhouette_table(clustered.withColumn("cluster", F.lit(0)), dim=6)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,50 @@ def silhouette(clustered: DataFrame, features: str = "features", cluster: str =
     return evaluator.evaluate(clustered)
 
 
+def silhouette_table(
+    clustered: DataFrame, dim: int, features: str = "features", cluster: str = "cluster"
+) -> DataFrame:
+    """Mean silhouette under squared Euclidean distance as a one-row table
+    ``(silhouette, clusters)``.
+
+    Exact, in two passes and no pairwise distances: the mean squared
+    distance from a point x to the points of cluster c is
+    ``|x|^2 - 2 x.S_c / n_c + Q_c / n_c`` with ``n_c`` the size, ``S_c`` the
+    vector sum and ``Q_c`` the sum of squared norms of c. The first pass
+    gathers these (one row per cluster, k rows); the second scores every
+    point and averages. ``a`` excludes the point itself, ``b`` is the closest
+    other cluster, a point alone in its cluster scores 0. A single cluster is
+    an error.
+    """
+    arr = vector_to_array(F.col(features))
+    # Coordinates as plain columns, computed once per row.
+    points = clustered.select(F.col(cluster).alias("_c"), *[arr[i].alias(f"_x{i}") for i in range(dim)])
+    x = [F.col(f"_x{i}") for i in range(dim)]
+    points = points.withColumn("_n2", sum(v * v for v in x))
+    stats = (
+        points.groupBy("_c")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)], F.sum("_n2").alias("q"))
+        .collect()
+    )
+    if len(stats) < 2:
+        raise ValueError("silhouette needs at least two clusters")
+    own = F.col("_c")
+    mean_sq = {
+        r["_c"]: F.col("_n2") - 2 * sum(v * F.lit(r[f"s{i}"] / r["n"]) for i, v in enumerate(x)) + F.lit(r["q"] / r["n"])
+        for r in stats
+    }
+    size = {r["_c"]: r["n"] for r in stats}
+    a = F.coalesce(*[F.when(own == c, d * F.lit(size[c] / (size[c] - 1)) if size[c] > 1 else F.lit(0.0)) for c, d in mean_sq.items()])
+    b = F.least(*[F.when(own != c, d) for c, d in mean_sq.items()])
+    n_own = F.coalesce(*[F.when(own == c, F.lit(n)) for c, n in size.items()])
+    scored = points.select(a.alias("_a"), b.alias("_b"), n_own.alias("_size"))
+    top = F.greatest("_a", "_b")
+    score = F.when((F.col("_size") > 1) & (top > 0), (F.col("_b") - F.col("_a")) / top).otherwise(F.lit(0.0))
+    return scored.agg(F.avg(score).alias("silhouette")).select(
+        "silhouette", F.lit(len(stats)).cast("int").alias("clusters")
+    )
+
+
 def cluster_payment_profile(clustered: DataFrame) -> DataFrame:
     """Rows per (cluster, payment method), cluster ascending; a missing method
     is its own group, listed first."""

@@ -133,13 +133,7 @@ def train_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of the segments under squared Euclidean distance."""
-    clustered = _clustered(spark, tables_dir).cache()
-    try:
-        score = segments.silhouette(clustered)
-        k = clustered.select("cluster").distinct().count()
-    finally:
-        clustered.unpersist()
-    return spark.createDataFrame([(float(score), int(k))], "silhouette double, clusters int")
+    return segments.silhouette_table(_clustered(spark, tables_dir), dim=len(segments.SEGMENT_FEATURES))
 
 
 def cluster_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
