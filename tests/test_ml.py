@@ -10,7 +10,10 @@ from tillroll.ml import recommend as rec
 from tillroll.ml.persist import load_model, save_model
 from tillroll.operators.cleaning import fill_defaults, require
 from tillroll.operators.indexing import category_index_table, sequential_index
-from tillroll.plans import models
+from tillroll.plans import recommend as rec_jobs
+from tillroll.plans import revenue as revenue_jobs
+from tillroll.plans import segments as segment_jobs
+from tillroll.plans import training
 
 from tests.sqlcheck import assert_same
 
@@ -27,8 +30,8 @@ def test_sequential_index_is_dense_and_ordered(spark):
 
 
 def test_index_table_agrees_with_string_indexer(spark, sf001):
-    rows = models.training_rows(spark, sf001)
-    cols = list(models.INDEXED_CATEGORIES)
+    rows = training.training_rows(spark, sf001)
+    cols = list(training.INDEXED_CATEGORIES)
     table = {(r["column"], r["value"]): r["index"] for r in category_index_table(rows, cols).collect()}
     fitted = StringIndexer(inputCols=cols, outputCols=[c + "_i" for c in cols], handleInvalid="keep").fit(rows)
     for c, labels in zip(cols, fitted.labelsArray):
@@ -38,16 +41,20 @@ def test_index_table_agrees_with_string_indexer(spark, sf001):
 
 @pytest.mark.parametrize("name", ["fill_training_defaults", "drop_incomplete_rows", "index_categories", "customer_index_table", "item_label_table"])
 def test_table_jobs_match_sql(spark, sf001, name):
-    assert_same(getattr(models, name)(spark, sf001), sf001, getattr(models, name.upper() + "_SQL"))
+    assert_same(getattr(_table_module(name), name)(spark, sf001), sf001, getattr(_table_module(name), name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", ["fill_training_defaults", "drop_incomplete_rows", "index_categories", "customer_index_table", "item_label_table"])
 def test_table_jobs_on_odd_tables(spark, odd, name):
-    assert_same(getattr(models, name)(spark, odd), odd, getattr(models, name.upper() + "_SQL"))
+    assert_same(getattr(_table_module(name), name)(spark, odd), odd, getattr(_table_module(name), name.upper() + "_SQL"))
+
+
+def _table_module(name):
+    return rec_jobs if name in ("customer_index_table", "item_label_table") else training
 
 
 def test_drop_after_fill_removes_nothing(spark, sf001):
-    filled = fill_defaults(models.history(spark, sf001))
+    filled = fill_defaults(training.history(spark, sf001))
     assert require(filled).count() == filled.count()
 
 
@@ -105,18 +112,18 @@ def test_linear_recovers_planted_and_matches_numpy(spark, sf001):
     assert coef["Total_Purchases"] == pytest.approx(20, abs=1e-6)
     assert coef["Age"] == pytest.approx(0.5, abs=1e-6)
     # On the shop's history, against a least-squares solve.
-    got = models.train_revenue_linear(spark, sf001).collect()
-    model = load_model(models.model_path(spark, sf001, "revenue_linear"))
-    rows = model.transform(models._revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
+    got = revenue_jobs.train_revenue_linear(spark, sf001).collect()
+    model = load_model(training.model_path(spark, sf001, "revenue_linear"))
+    rows = model.transform(revenue_jobs.revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
     x = np.array([[1.0, *r.features.toArray()] for r in rows])
     beta = np.linalg.lstsq(x, np.array([r.Total_Amount for r in rows]), rcond=None)[0]
     assert np.allclose([r.coefficient for r in got], beta, rtol=1e-6, atol=1e-6)
 
 
 def test_elastic_net_is_a_minimum(spark, sf001):
-    got = [r.coefficient for r in models.train_revenue_elastic_net(spark, sf001).collect()]
-    model = load_model(models.model_path(spark, sf001, "revenue_elastic_net"))
-    rows = model.transform(models._revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
+    got = [r.coefficient for r in revenue_jobs.train_revenue_elastic_net(spark, sf001).collect()]
+    model = load_model(training.model_path(spark, sf001, "revenue_elastic_net"))
+    rows = model.transform(revenue_jobs.revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
     x = np.array([r.features.toArray() for r in rows])
     y = np.array([r.Total_Amount for r in rows])
     s, sy, lam, alpha = x.std(0, ddof=1), y.std(ddof=1), 0.1, 0.3
@@ -134,18 +141,18 @@ def test_elastic_net_is_a_minimum(spark, sf001):
 
 
 def test_forest_laws_and_reload(spark, sf001):
-    scored = models.train_revenue_forest(spark, sf001)
+    scored = revenue_jobs.train_revenue_forest(spark, sf001)
     lo, hi = scored.agg(F.min("Total_Amount"), F.max("Total_Amount")).first()
     assert scored.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
-    m = models.revenue_fit_metrics(spark, sf001).first()
+    m = revenue_jobs.revenue_fit_metrics(spark, sf001).first()
     assert 0 < m.r2 <= 1 and m.rmse >= 0 and m.rows == scored.count()
     rows = scored.select("Total_Amount", "prediction").toPandas()
     assert m.rmse == pytest.approx(float(np.sqrt(((rows.prediction - rows.Total_Amount) ** 2).mean())), rel=1e-9)
     var = rows.Total_Amount.var(ddof=0)
     assert m.rmse**2 == pytest.approx((1 - m.r2) * var, rel=1e-9)
-    path = models.work_dir(spark, "test_models", "forest")
-    save_model(load_model(models.model_path(spark, sf001, "revenue_forest")), path)
-    out = models.save_and_reload(spark, sf001, path)
+    path = training.work_dir(spark, "test_models", "forest")
+    save_model(load_model(training.model_path(spark, sf001, "revenue_forest")), path)
+    out = revenue_jobs.save_and_reload(spark, sf001, path)
     assert out.where(F.col("prediction_saved") != F.col("prediction_reloaded")).count() == 0
 
 
@@ -203,13 +210,13 @@ def test_recommender_learns_taste_groups(spark):
 
 
 def test_recommendation_jobs_agree(spark, sf001):
-    trained = models.train_recommender(spark, sf001)
+    trained = rec_jobs.train_recommender(spark, sf001)
     assert trained.where(F.col("prediction") < 0).count() == 0
-    rmse = models.recommender_rmse(spark, sf001).first()
-    std = models._ratings(spark, sf001).agg(F.stddev_pop("Ratings")).first()[0]
+    rmse = rec_jobs.recommender_rmse(spark, sf001).first()
+    std = rec_jobs.ratings(spark, sf001).agg(F.stddev_pop("Ratings")).first()[0]
     assert 0 <= rmse.rmse < std
-    all_lists = models.recommend_all_customers(spark, sf001)
-    answers = models.recommend_for_requests(spark, sf001)
+    all_lists = rec_jobs.recommend_all_customers(spark, sf001)
+    answers = rec_jobs.recommend_for_requests(spark, sf001)
     requests = spark.read.parquet(sf001 + "/rec_requests.parquet").select("request_id", "customer_ref")
     from tillroll.functions.parsing import parse_customer_ref
 
@@ -223,9 +230,9 @@ def test_recommendation_jobs_agree(spark, sf001):
 
 
 def test_segments_are_nearest_to_their_own_mean(spark, sf001):
-    out = models.train_segments(spark, sf001)
-    model = load_model(models.model_path(spark, sf001, "segments"))
-    rows = model.transform(models._segment_inputs(spark, sf001)).select("features", "cluster").collect()
+    out = segment_jobs.train_segments(spark, sf001)
+    model = load_model(training.model_path(spark, sf001, "segments"))
+    rows = model.transform(training.segment_inputs(spark, sf001)).select("features", "cluster").collect()
     x = np.array([r.features.toArray() for r in rows])
     y = np.array([r.cluster for r in rows])
     assert sorted(set(y)) == [0, 1, 2] and out.count() == len(rows)
@@ -236,7 +243,7 @@ def test_segments_are_nearest_to_their_own_mean(spark, sf001):
 
 
 def test_silhouette_table_matches_evaluator(spark, sf001):
-    clustered = models._clustered(spark, sf001).cache()
+    clustered = segment_jobs.clustered(spark, sf001).cache()
     row = segments.silhouette_table(clustered, dim=len(segments.SEGMENT_FEATURES)).first()
     assert row.clusters == 3
     assert row.silhouette == pytest.approx(segments.silhouette(clustered), abs=1e-9)

@@ -102,13 +102,13 @@ def test_attach_predictions_on_a_stream(spark, sf0001):
 
 
 def test_scoring_sinks_agree(spark, sf0001):
-    from tillroll.plans import models
+    from tillroll.plans import payment as payment_jobs
     from tillroll.session import fresh_dir
     from tillroll.ml import payment
     from tillroll.operators.cleaning import fill_defaults
     from tillroll.streaming.scoring import score_stream
 
-    model = models._classifier(spark, sf0001)
+    model = payment_jobs.classifier(spark, sf0001)
     out = fresh_dir(spark, "sinks")
     stream = fill_defaults(decode_messages(jobs.message_stream(spark, sf0001), keep=("partition", "offset")))
     cols = ("partition", "offset", "predicted", "confidence")
