@@ -122,3 +122,21 @@ def test_scoring_sinks_agree(spark, sf0001):
     ).select("r.*")
     assert store.count() == read_table(spark, sf0001, "txn_messages").count()
     assert store.exceptAll(topic).count() == 0 and topic.exceptAll(store).count() == 0
+
+
+def test_live_daily_sales_survive_restart(spark, sf0001):
+    from tillroll.operators import reports as ops
+    from tillroll.functions import parse_sale_day
+
+    messages = read_table(spark, sf0001, "txn_messages")
+    work = tempfile.mkdtemp(prefix="daily-")
+    topic, out, ck = (os.path.join(work, p) for p in ("topic", "out", "ck"))
+    cut = F.lit("2024-10-01T00:00:00Z").cast("timestamp")
+    for i, part in enumerate([messages.where(F.col("timestamp") < cut), messages.where(F.col("timestamp") >= cut)]):
+        part.write.parquet(os.path.join(topic, f"part{i}"))
+        stream = decode_messages(read_messages(spark, topic, recursiveFileLookup="true"), keep=())
+        run_until_caught_up(live.write_daily_totals(stream, out, ck))
+    got = live.read_daily_totals(spark, out)
+    decoded = decode_messages(messages, keep=())
+    want = ops.daily_sales(decoded.withColumn("sale_day", parse_sale_day("Date")))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]

@@ -58,9 +58,21 @@ def index_ratings(ratings: DataFrame, customers: DataFrame, items: DataFrame) ->
 
 
 def fit_recommender(
-    indexed: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42
+    indexed: DataFrame,
+    rank: int = 10,
+    max_iter: int = 10,
+    reg: float = 0.1,
+    seed: int = 42,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit-feedback ALS with non-negative factors."""
+    """Explicit-feedback ALS with non-negative factors.
+
+    ``blocks`` sets how many user and item blocks the factor updates are
+    split into (Spark's default is 10); on a large cluster use about the
+    number of executor cores. With a checkpoint folder set, ALS cuts its
+    lineage every 10 iterations.
+    """
+    extra = {"numUserBlocks": blocks, "numItemBlocks": blocks} if blocks else {}
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -72,6 +84,7 @@ def fit_recommender(
         userCol=USER,
         itemCol=ITEM,
         ratingCol=RATING,
+        **extra,
     )
     return als.fit(indexed)
 
