@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import parse_customer_ref
 from tillroll.ml import recommend as rec
 from tillroll.ml.persist import save_model, save_table
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.reports import store_documents
 from tillroll.plans.training import model_path, training_rows
 from tillroll.session import fresh_dir
@@ -111,7 +112,7 @@ def recommend_for_requests(spark: SparkSession, tables_dir: str, n: int = 5) ->
     requests = read_table(spark, tables_dir, "rec_requests").select(
         "request_id", parse_customer_ref("customer_ref").alias("Customer_ID")
     )
-    named = requests.join(customers, "Customer_ID")
+    named = requests.join(broadcast_if_small(customers), "Customer_ID")
     lists = rec.recommend(model, customers, items, users=named, n=n)
     return named.join(lists, "user").select("request_id", F.col("rank").cast("int").alias("rank"), "Product_Type", "score")
 
