@@ -39,16 +39,3 @@ def vector_columns(df: DataFrame, vector: str, names: Iterable[str]) -> DataFram
     arr = vector_to_array(F.col(vector))
     return df.select("*", *[arr[i].alias(n) for i, n in enumerate(names)])
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """The training rows over at least ``min_partitions`` partitions (the
-    cluster's default parallelism by default).
-
-    Fits pass over their input many times; an input with fewer partitions
-    than cores (one small file, a highly filtered table) would keep most cores
-    idle. Larger inputs are returned as they are, without a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.ml.features import assembler, category_indexer, idx, spread
+from tillroll.ml.features import assembler, category_indexer, idx
+from tillroll.operators.partitioning import spread
 
 LABEL = "Payment_Method"
 CATEGORIES: tuple[str, ...] = ("Customer_Segment", "Shipping_Method", "Income")

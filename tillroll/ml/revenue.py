@@ -13,7 +13,8 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.ml.features import assembler, category_indexer, idx, spread
+from tillroll.ml.features import assembler, category_indexer, idx
+from tillroll.operators.partitioning import spread
 
 LABEL = "Total_Amount"
 FOREST_FEATURES: tuple[str, ...] = ("Age", "Total_Purchases", "Ratings", idx("Customer_Segment"))

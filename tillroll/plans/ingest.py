@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_sale_day
 from tillroll.operators import reports as ops
+from tillroll.operators.partitioning import spread, spread_stream
 from tillroll.plans.reports import STORE_SQL, store_documents
 from tillroll.plans.sql import MESSAGES_SQL, MONEY_SUM_SQL, SALE_DAY_SQL
 from tillroll.schema import FEED_FIELDS, FIELD_NAMES, normalised_schema
@@ -28,8 +29,11 @@ CATCH_UP = {"availableNow": True}
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transaction topic as a stream, from the earliest offsets."""
-    return read_messages(spark, tables_dir, pathGlobFilter=f"{MESSAGES}.parquet")
+    """The transaction topic as a stream, from the earliest offsets, spread
+    over the cores when its files give fewer partitions than that."""
+    options = {"pathGlobFilter": f"{MESSAGES}.parquet"}
+    stream = read_messages(spark, tables_dir, **options)
+    return spread_stream(stream, read_messages(spark, tables_dir, stream=False, **options))
 
 
 def read_topic_from_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ READ_TOPIC_FROM_EARLIEST_SQL = 'SELECT "key", "value", topic, "partition", "offs
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message decoded into the 30 typed fields, with its position."""
-    return decode(read_table(spark, tables_dir, MESSAGES), keep=("partition", "offset"))
+    return decode(spread(read_table(spark, tables_dir, MESSAGES)), keep=("partition", "offset"))
 
 
 DECODE_MESSAGES_SQL = "SELECT * EXCLUDE (\"timestamp\") FROM (" + MESSAGES_SQL + ")"
