@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.json_codec import decode_value, encode_row
 from tillroll.operators.cleaning import normalise_record
 from tillroll.schema import FIELD_NAMES
-from tillroll.streaming.runner import append_to_files
+from tillroll.streaming.runner import append_to_files, with_trigger
 
 ARRIVAL_KEY: tuple[str, ...] = ("partition", "offset", "timestamp")
 
@@ -64,7 +64,6 @@ def publish_stream(
     """
     cols = fields if fields is not None else tuple(stream.columns)
     values = stream.select(encode_row(*cols).alias("value"))
-    writer = values.writeStream.outputMode("append").option("checkpointLocation", checkpoint).options(**options)
-    if format == "kafka":
-        return writer.format("kafka").start()
-    return writer.format(format).start(path) if not trigger else writer.format(format).trigger(**trigger).start(path)
+    writer = values.writeStream.format(format).outputMode("append").option("checkpointLocation", checkpoint)
+    writer = with_trigger(writer.options(**options), trigger)
+    return writer.start() if format == "kafka" else writer.start(path)
