@@ -127,3 +127,15 @@ LIVE_FEED_FROM_STREAM_SQL = (
     'SELECT "partition", "offset", "timestamp", ' + ", ".join(FEED_FIELDS) + " FROM (" + MESSAGES_SQL + ")\n"
     'ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 20'
 )
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "read_topic_from_earliest",
+    "decode_messages",
+    "ingest_topic_to_store",
+    "publish_stream_to_topic",
+    "ingest_then_daily_sales",
+    "stream_daily_sales",
+    "live_feed_from_stream",
+)

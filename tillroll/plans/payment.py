@@ -64,3 +64,12 @@ def score_stream_payment_method(spark: SparkSession, tables_dir: str) -> DataFra
     for q in queries:
         run_until_caught_up(q)
     return spark.read.parquet(f"{out}/store")
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "train_payment_classifier",
+    "payment_classifier_metrics",
+    "score_payment_store",
+    "score_stream_payment_method",
+)

@@ -125,3 +125,15 @@ def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) ->
     path = fresh_dir(spark, "recommendations")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "item_label_table",
+    "customer_index_table",
+    "train_recommender",
+    "recommender_rmse",
+    "predict_ratings",
+    "recommend_for_requests",
+    "recommend_all_customers",
+)

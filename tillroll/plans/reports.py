@@ -249,3 +249,26 @@ def encode_rows_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored document as one JSON text value, the message form."""
     docs = store_documents(spark, tables_dir)
     return docs.select("_id", encode_row(*FIELD_NAMES).alias("value"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "read_store_normalised",
+    "daily_sales",
+    "daily_sales_in_range",
+    "daily_sales_for_product_type",
+    "daily_sales_for_category",
+    "product_popularity",
+    "product_popularity_in_range",
+    "top_customers",
+    "avg_order_value",
+    "order_status_distribution",
+    "latest_transactions",
+    "parse_sale_dates",
+    "parse_amounts",
+    "filter_date_range",
+    "filter_product_type",
+    "format_report_values",
+    "export_report_json",
+    "encode_rows_as_json",
+)

@@ -93,3 +93,13 @@ def score_stream_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_caught_up(q)
     return spark.read.parquet(f"{out}/data")
 
+
+# Jobs of this module, by name.
+JOBS = (
+    "train_revenue_forest",
+    "revenue_fit_metrics",
+    "train_revenue_linear",
+    "train_revenue_elastic_net",
+    "score_revenue_forest",
+    "score_stream_revenue",
+)

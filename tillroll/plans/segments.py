@@ -40,3 +40,12 @@ def cluster_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_income_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income mix of each segment."""
     return segments.cluster_income_profile(clustered(spark, tables_dir))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "train_segments",
+    "segment_silhouette",
+    "cluster_payment_profile",
+    "cluster_income_profile",
+)

@@ -127,3 +127,12 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = assembler(SEGMENT_FEATURES).transform(indexer.transform(rows))
     names = ("f_segment", "f_shipping", "f_income", "f_gender", "f_amount", "f_age")
     return vector_columns(vectors, "features", names).select(*SEGMENT_CATEGORIES, "Total_Amount", "Age", *names)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "fill_training_defaults",
+    "drop_incomplete_rows",
+    "index_categories",
+    "assemble_features",
+)
