@@ -2,8 +2,9 @@
 
 Both write through ``foreachBatch`` into ``<path>/epoch=<batch id>`` folders,
 overwriting the folder of the batch they run for; a batch replayed after a
-failure therefore replaces its own output. The state they keep is bounded:
-one running total per calendar day, and the latest ``n`` feed rows.
+failure therefore replaces its own output. Each folder holds the whole
+current result, so readers take the latest one. The state they keep is
+bounded: one running total per calendar day, and the latest ``n`` feed rows.
 """
 
 from __future__ import annotations
@@ -41,29 +42,31 @@ def daily_totals(decoded: DataFrame) -> DataFrame:
 def write_daily_totals(
     decoded: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep :func:`daily_totals` in ``path``: each batch writes the days it
-    changed (update mode) under its own epoch folder."""
+    """Keep :func:`daily_totals` in ``path``: each batch writes the whole
+    table of days (complete mode; one row per calendar day present, a bounded
+    size) under its own epoch folder, so a reader needs only the latest one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_dir(path, batch_id))
+        batch.coalesce(1).write.mode("overwrite").parquet(_epoch_dir(path, batch_id))
 
     writer = (
         daily_totals(decoded)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
     return with_trigger(writer, trigger).start()
 
 
+def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    written = spark.read.parquet(path)
+    last = written.agg(F.max(EPOCH)).first()[0]
+    return written.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
+
+
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The current daily totals: for each day, the row of the latest batch
-    that changed it. Day ascending."""
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy("Date").agg(
-        F.max_by("Total_Amount", F.col(EPOCH)).alias("Total_Amount")
-    )
-    return latest.orderBy("Date")
+    """The current daily totals (the latest batch's table), day ascending."""
+    return _latest_epoch(spark, path).orderBy("Date")
 
 
 def write_latest(
@@ -102,7 +105,4 @@ def read_latest(
     spark: SparkSession, path: str, n: int = 20, order_by: tuple[str, ...] = ("timestamp", "partition", "offset")
 ) -> DataFrame:
     """The current feed: the rows of the latest batch, newest first."""
-    feed = spark.read.parquet(path)
-    last = feed.agg(F.max(EPOCH)).first()[0]
-    rows = feed.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
-    return rows.orderBy(*[F.desc(c) for c in order_by]).limit(n)
+    return _latest_epoch(spark, path).orderBy(*[F.desc(c) for c in order_by]).limit(n)
