@@ -2,7 +2,8 @@
 
 The caller owns the ``SparkSession``. :func:`recommended_conf` lists the
 settings these jobs are designed for (adaptive execution with skew-join
-splitting and partition coalescing, UTC session time zone, ANSI mode on).
+splitting and partition coalescing, UTC session time zone, ANSI mode on, the
+RocksDB state store for streaming aggregations).
 
 Jobs that write (stores, stream checkpoints, saved models, lookup tables) do so
 under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``, which
@@ -30,6 +31,11 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        # Streaming state on local disk with incremental checkpoints, so large
+        # state does not live on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
 
 
