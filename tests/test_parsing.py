@@ -135,3 +135,10 @@ def test_decode_matches_python_json(spark):
             else:
                 v = v if isinstance(v, str) else None
             assert got[i][f] == v, (i, f, got[i][f], v)
+
+
+def test_format_report(spark):
+    from tillroll.functions import format_report
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 9), 1234.5, 3)], "Date date, Total_Amount double, n int")
+    assert [tuple(r) for r in format_report(df).collect()] == [("2024-03-09", "1234.50", 3)]

@@ -12,7 +12,7 @@ from tillroll.functions.parsing import (
     parse_sale_day,
     whole_number,
 )
-from tillroll.functions.formatting import format_money, iso_text
+from tillroll.functions.formatting import format_money, format_report, iso_text
 from tillroll.functions.json_codec import decode_value, encode_row
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "decode_value",
     "encode_row",
     "format_money",
+    "format_report",
     "iso_date",
     "iso_text",
     "missing_text_to_null",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def format_money(c: Column | str) -> Column:
@@ -18,3 +19,20 @@ def iso_text(c: Column | str) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def format_report(
+    df: DataFrame, money: tuple[str, ...] = ("Total_Amount", "total_sales", "Avg_Order_Value")
+) -> DataFrame:
+    """A report ready for display: every date column as ``yyyy-MM-dd`` text
+    and the ``money`` columns present as two-decimal text; other columns and
+    the row order are unchanged."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.DateType):
+            cols.append(iso_text(f.name).alias(f.name))
+        elif f.name in money:
+            cols.append(format_money(f.name).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)

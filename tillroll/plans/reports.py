@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.formatting import format_money
+from tillroll.functions.formatting import format_report
 from tillroll.functions.json_codec import encode_row
 from tillroll.functions.parsing import parse_amount, parse_sale_day
 from tillroll.operators import reports as ops
@@ -217,8 +217,7 @@ FILTER_PRODUCT_TYPE_SQL = (
 
 def format_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-customer report with spend as two-decimal text."""
-    top = ops.top_customers(store_documents(spark, tables_dir), n=10)
-    return top.select("Customer_ID", "Name", format_money("Total_Amount").alias("Total_Amount"))
+    return format_report(ops.top_customers(store_documents(spark, tables_dir), n=10))
 
 
 FORMAT_REPORT_VALUES_SQL = (
