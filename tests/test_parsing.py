@@ -142,3 +142,24 @@ def test_format_report(spark):
 
     df = spark.createDataFrame([(dt.date(2024, 3, 9), 1234.5, 3)], "Date date, Total_Amount double, n int")
     assert [tuple(r) for r in format_report(df).collect()] == [("2024-03-09", "1234.50", 3)]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+DATE_CHARS = "0123456789/ -+.aT:"
+AMOUNT_CHARS = "0123456789.eE+- dfxpNaInity,"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    dates=st.lists(st.text(alphabet=DATE_CHARS, max_size=12), min_size=1, max_size=3000),
+    amounts=st.lists(st.text(alphabet=AMOUNT_CHARS, max_size=10), min_size=1, max_size=3000),
+)
+def test_parsers_agree_with_brute_force_on_random_text(spark, dates, amounts):
+    d = spark.createDataFrame([(x,) for x in set(dates)], "s string")
+    for r in d.select("s", parse_sale_day("s").alias("v")).collect():
+        assert r.v == brute_sale_day(r.s), r.s
+    a = spark.createDataFrame([(x,) for x in set(amounts)], "s string")
+    for r in a.select("s", parse_amount("s").alias("v")).collect():
+        assert r.v == brute_amount(r.s), r.s
