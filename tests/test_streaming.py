@@ -140,3 +140,19 @@ def test_live_daily_sales_survive_restart(spark, sf0001):
     decoded = decode_messages(messages, keep=())
     want = ops.daily_sales(decoded.withColumn("sale_day", parse_sale_day("Date")))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_store_by_month_prunes_date_ranges(spark, sf0001, capsys):
+    from tillroll.functions import parse_sale_day
+    from tillroll.operators import reports as ops
+
+    work = tempfile.mkdtemp(prefix="bymonth-")
+    stream = read_messages(spark, sf0001, pathGlobFilter="txn_messages.parquet")
+    run_until_caught_up(ingest(stream, os.path.join(work, "store"), os.path.join(work, "ck"), partition_by=("sale_month",)))
+    store = spark.read.parquet(os.path.join(work, "store")).withColumn("sale_day", parse_sale_day("Date"))
+    flat = decode_messages(read_table(spark, sf0001, "txn_messages")).withColumn("sale_day", parse_sale_day("Date"))
+    got = ops.daily_sales(store, "2024-08-10", "2024-09-20")
+    want = ops.daily_sales(flat, "2024-08-10", "2024-09-20")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()] and got.count() > 0
+    got.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(sale_month" in capsys.readouterr().out

@@ -58,6 +58,15 @@ def parse_sale_day(c: Column | str) -> Column:
     return F.when(c.rlike(SALE_DATE_PATTERN), F.try_to_date(c, SALE_DATE_FORMAT))
 
 
+# Month of the sale day, used to lay out stores by month.
+SALE_MONTH = "sale_month"
+
+
+def sale_month(day: Column | str) -> Column:
+    """The ``yyyy-MM`` month of a date (null for a null date)."""
+    return F.date_format(_col(day), "yyyy-MM")
+
+
 def parse_amount(c: Column | str) -> Column:
     """Amount text (or a double) to a finite double; anything else gives null."""
     c = _col(c)

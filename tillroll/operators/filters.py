@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import iso_date
+from tillroll.functions.parsing import SALE_MONTH, iso_date
 
 
 def in_date_range(
@@ -22,7 +22,12 @@ def in_date_range(
     lo, hi = iso_date(start), iso_date(end)
     if lo is None or hi is None:
         return df.where(F.lit(False))
-    return df.where(F.col(day_col).between(F.lit(lo), F.lit(hi)))
+    rows = df.where(F.col(day_col).between(F.lit(lo), F.lit(hi)))
+    if SALE_MONTH in df.columns:
+        # A store laid out by month: the same range on the folder column
+        # lets the reader skip the other months.
+        rows = rows.where(F.col(SALE_MONTH).between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
+    return rows
 
 
 def for_value(df: DataFrame, col: str, value: str | None) -> DataFrame:

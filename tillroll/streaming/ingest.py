@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.json_codec import decode_value, encode_row
+from tillroll.functions.parsing import SALE_MONTH, parse_sale_day, sale_month
 from tillroll.operators.cleaning import normalise_record
 from tillroll.schema import FIELD_NAMES
 from tillroll.streaming.runner import append_to_files, with_trigger
@@ -42,8 +43,14 @@ def ingest(
 
     Restarting with the same ``checkpoint`` resumes after the last committed
     batch; with the file sink every message lands exactly once.
+
+    ``partition_by`` lays the store out in folders; ``sale_month`` (the sale
+    day's ``yyyy-MM``, null when the date is bad) is derived on the fly, and
+    lets date-range reports over the store read only the months in range.
     """
     rows = decode_messages(messages)
+    if SALE_MONTH in partition_by:
+        rows = rows.withColumn(SALE_MONTH, sale_month(parse_sale_day("Date")))
     return append_to_files(rows, store_path, checkpoint, format, trigger, partition_by, **options)
 
 
