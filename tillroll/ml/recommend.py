@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.ml.persist import load_with, save_model, save_table
 from tillroll.operators.indexing import frequency_index
 from tillroll.operators.joins import broadcast_if_small, decode_labels
+from tillroll.operators.partitioning import persisted
 
 USER, ITEM, RATING = "user", "item", "Ratings"
 
@@ -86,7 +87,8 @@ def fit_recommender(
         ratingCol=RATING,
         **extra,
     )
-    return als.fit(indexed)
+    with persisted(indexed) as ratings:
+        return als.fit(ratings)
 
 
 def save_recommender(model: ALSModel, customers: DataFrame, items: DataFrame, path: str) -> None:

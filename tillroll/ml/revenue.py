@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ml.features import assembler, category_indexer, idx
-from tillroll.operators.partitioning import spread
+from tillroll.operators.partitioning import persisted, spread
 
 LABEL = "Total_Amount"
 FOREST_FEATURES: tuple[str, ...] = ("Age", "Total_Purchases", "Ratings", idx("Customer_Segment"))
@@ -36,14 +36,16 @@ def fit_revenue_forest(
         seed=seed,
     )
     stages = [category_indexer(["Customer_Segment"]), assembler(FOREST_FEATURES), forest]
-    return Pipeline(stages=stages).fit(spread(df))
+    with persisted(spread(df)) as rows:
+        return Pipeline(stages=stages).fit(rows)
 
 
 def fit_revenue_linear(df: DataFrame) -> PipelineModel:
     """Ordinary least squares with intercept, no penalty."""
     ols = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, fitIntercept=True, solver="auto")
     stages = [category_indexer(["Customer_Segment"]), assembler(FOREST_FEATURES), ols]
-    return Pipeline(stages=stages).fit(df)
+    with persisted(df) as rows:
+        return Pipeline(stages=stages).fit(rows)
 
 
 def fit_revenue_elastic_net(
@@ -64,7 +66,8 @@ def fit_revenue_elastic_net(
         assembler(ELASTIC_NET_FEATURES),
         net,
     ]
-    return Pipeline(stages=stages).fit(df)
+    with persisted(df) as rows:
+        return Pipeline(stages=stages).fit(rows)
 
 
 def coefficients(spark: SparkSession, model: PipelineModel, terms: tuple[str, ...]) -> DataFrame:

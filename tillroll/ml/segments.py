@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.ml.features import SEGMENT_CATEGORIES, assembler, category_indexer, idx
+from tillroll.operators.partitioning import persisted
 
 SEGMENT_FEATURES: tuple[str, ...] = tuple(idx(c) for c in SEGMENT_CATEGORIES) + ("Total_Amount", "Age")
 
@@ -31,7 +32,8 @@ def segment_pipeline(k: int = 3, seed: int = 1) -> Pipeline:
 def fit_segments(df: DataFrame, k: int = 3, seed: int = 1) -> PipelineModel:
     """Fit the segment pipeline on filled transactions; the fitted indexes are
     part of the model, so scoring new rows uses the training numbering."""
-    return segment_pipeline(k, seed).fit(df)
+    with persisted(df) as rows:
+        return segment_pipeline(k, seed).fit(rows)
 
 
 def assign_segments(model: PipelineModel, df: DataFrame) -> DataFrame:

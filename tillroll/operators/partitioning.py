@@ -1,7 +1,12 @@
-"""Spreading small inputs over the cluster's cores."""
+"""Spreading small inputs over the cluster's cores, and keeping fit inputs
+in memory while a model is fitted."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -29,3 +34,18 @@ def spread_stream(stream: DataFrame, batch_view: DataFrame, min_partitions: int
     source read as a batch, whose partition count a micro-batch matches."""
     target = too_few_partitions(batch_view, min_partitions)
     return stream.repartition(target) if target else stream
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept in memory (spilling to disk) while the block runs.
+
+    Model fits pass over their input several times; without this each pass
+    would re-read and re-derive the rows. A lost executor's blocks are
+    recomputed from the lineage. Released when the block ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
