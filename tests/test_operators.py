@@ -68,3 +68,11 @@ def test_store_filter_guard(spark):
         normalise_store(docs, Product_Type='"NaN"')
     with pytest.raises(ValueError):
         normalise_store(docs, Age="1")
+
+
+def test_broadcast_guard_counts_bytes(spark):
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k int, s string")
+    assert broadcast_if_small(wide, max_rows=100, max_bytes=10_000) is wide
+    narrow = spark.createDataFrame([(i, "x") for i in range(50)], "k int, s string")
+    marked = broadcast_if_small(narrow, max_rows=100, max_bytes=10_000)
+    assert marked is not narrow and marked.count() == 50

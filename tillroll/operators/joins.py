@@ -4,21 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest table, in rows, that is broadcast to every task instead of joined by
-# a shuffle.
+# Largest table that is broadcast to every task instead of joined by a
+# shuffle: at most this many rows and about this many bytes of values.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# Bytes counted for a value of a fixed-width type.
+_FIXED_WIDTH = {"byte": 1, "short": 2, "int": 4, "float": 4, "date": 4, "boolean": 1}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+def _value_bytes(field: T.StructField) -> Column:
+    kind = field.dataType.simpleString()
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+    return F.lit(_FIXED_WIDTH.get(kind, 8 if kind in ("bigint", "double", "timestamp") else 16))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows and
+    about ``max_bytes`` of values (text and binary by their actual length).
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap even on a
-    large table; a larger table is returned unmarked and joined by a shuffle.
+    large table; a larger table is returned unmarked and joined by a shuffle
+    (with adaptive execution splitting skewed partitions).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    if rows <= max_rows and (total or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 
