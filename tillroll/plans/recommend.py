@@ -3,6 +3,9 @@ top product types per customer."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +30,30 @@ def product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_rows(spark, tables_dir).select("Product_Type")
 
 
+def _dictionary(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A dictionary kept beside the recommender model: written once (by the
+    first job that needs it) and always read back from there, so every job
+    uses the same numbering."""
+    path = f"{model_path(spark, tables_dir, 'recommender')}/{name}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        save_table(build(), path)
+        return spark.read.parquet(path)
+
+
+def customers_beside_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dictionary(spark, tables_dir, "customers", lambda: rec.customer_table(ratings(spark, tables_dir)))
+
+
+def items_beside_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dictionary(spark, tables_dir, "items", lambda: rec.item_table(product_types(spark, tables_dir)))
+
+
 def _fit_and_save(spark: SparkSession, tables_dir: str, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
-    rated = ratings(spark, tables_dir)
-    # Written once and read back, so the numbering stays fixed for the model.
-    save_table(rec.customer_table(rated), f"{path}/customers")
-    save_table(rec.item_table(product_types(spark, tables_dir)), f"{path}/items")
-    customers = spark.read.parquet(f"{path}/customers")
-    items = spark.read.parquet(f"{path}/items")
-    model = rec.fit_recommender(rec.index_ratings(rated, customers, items))
+    customers = customers_beside_model(spark, tables_dir)
+    items = items_beside_model(spark, tables_dir)
+    model = rec.fit_recommender(rec.index_ratings(ratings(spark, tables_dir), customers, items))
     save_model(model, f"{path}/model")
     return model, customers, items
 
@@ -52,10 +71,8 @@ def recommender(spark: SparkSession, tables_dir: str, refit: bool = False) -> tu
 
 
 def item_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommender's product dictionary, written and read back."""
-    path = fresh_dir(spark, "item_labels")
-    rec.item_table(product_types(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    """The recommender's product dictionary, as written beside the model."""
+    return items_beside_model(spark, tables_dir)
 
 
 ITEM_LABEL_TABLE_SQL = (
@@ -65,10 +82,8 @@ ITEM_LABEL_TABLE_SQL = (
 
 
 def customer_index_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommender's customer dictionary, written and read back."""
-    path = fresh_dir(spark, "customer_index")
-    rec.customer_table(ratings(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    """The recommender's customer dictionary, as written beside the model."""
+    return customers_beside_model(spark, tables_dir)
 
 
 CUSTOMER_INDEX_TABLE_SQL = (
