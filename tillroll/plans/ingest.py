@@ -17,6 +17,7 @@ from tillroll.plans.reports import STORE_SQL, store_documents
 from tillroll.plans.sql import MESSAGES_SQL, MONEY_SUM_SQL, SALE_DAY_SQL
 from tillroll.schema import FEED_FIELDS, FIELD_NAMES
 from tillroll.session import fresh_dir
+from tillroll.sources.store import read_store_parts, seed_store, stream_part
 from tillroll.sources.tables import read_table
 from tillroll.sources.topic import read_messages
 from tillroll.streaming import live
@@ -81,13 +82,14 @@ def publish_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_then_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the topic into the store, then report daily sales over the
-    documents already stored plus the ingested messages."""
+    """Start a store with the stored documents, append the topic to it with
+    the ingest stream, then report daily sales over the whole store."""
     store = fresh_dir(spark, "store")
-    ingested = ingest_to_store(spark, message_stream(spark, tables_dir), store)
-    new_rows = ingested.select(parse_sale_day("Date").alias("sale_day"), "Total_Amount")
-    old_rows = store_documents(spark, tables_dir).select("sale_day", "Total_Amount")
-    return ops.daily_sales(old_rows.unionByName(new_rows))
+    seed_store(store_documents(spark, tables_dir), store)
+    q = ingest(message_stream(spark, tables_dir), stream_part(store), f"{store}/checkpoint", trigger=CATCH_UP)
+    run_until_caught_up(q)
+    rows = read_store_parts(spark, store).select(parse_sale_day("Date").alias("sale_day"), "Total_Amount")
+    return ops.daily_sales(rows)
 
 
 INGEST_THEN_DAILY_SALES_SQL = (

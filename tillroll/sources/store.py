@@ -8,6 +8,7 @@ as NaN (doubles) or as the quoted ``"NaN"`` marker (text), sometimes as null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +38,30 @@ def normalise_store(docs: DataFrame, **equals: str) -> DataFrame:
             raise ValueError(f"cannot match {field} = {value!r} on stored text")
         docs = docs.where(F.col(field) == F.lit(value))
     return normalise_record(docs, keep=("_id",), with_sale_day=True)
+
+
+# A store folder holds the documents it started with and the rows the ingest
+# stream appends, each part in its own subfolder: the stream's file sink keeps
+# its own commit log, which a plain batch write beside it would not be in.
+DOCUMENTS, STREAM = "documents", "stream"
+
+
+def seed_store(docs: DataFrame, path: str) -> None:
+    """Start a store at ``path`` with normalised documents (written once)."""
+    docs.write.mode("error").parquet(f"{path}/{DOCUMENTS}")
+
+
+def stream_part(path: str) -> str:
+    """Where the ingest stream appends to the store at ``path``."""
+    return f"{path}/{STREAM}"
+
+
+def read_store_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The whole store at ``path``: its documents and every appended row, by
+    column name (a column missing from one part is null there)."""
+    docs = spark.read.parquet(f"{path}/{DOCUMENTS}")
+    try:
+        appended = spark.read.parquet(stream_part(path))
+    except AnalysisException:
+        return docs
+    return docs.unionByName(appended, allowMissingColumns=True)
