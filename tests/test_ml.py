@@ -257,3 +257,11 @@ def test_silhouette_table_on_planted_rows(spark):
     assert row.silhouette == pytest.approx(segments.silhouette(clustered), abs=1e-9) and row.silhouette > 0.9
     with pytest.raises(ValueError):
         segments.silhouette_table(clustered.withColumn("cluster", F.lit(0)), dim=6)
+
+
+def test_numeric_categories_tie_by_text(spark):
+    df = spark.createDataFrame([(7.0,), (7.0,), (9.0,), (10.0,), (None,)], "c double")
+    table = {r["value"]: r["index"] for r in category_index_table(df, ["c"]).collect()}
+    assert table == {"7.0": 0, "10.0": 1, "9.0": 2, None: 3}
+    fitted = StringIndexer(inputCol="c", outputCol="i", handleInvalid="keep").fit(df)
+    assert list(fitted.labels) == ["7.0", "10.0", "9.0"]
