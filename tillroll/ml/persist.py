@@ -14,7 +14,7 @@ from typing import TypeVar, cast
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 M = TypeVar("M")
 
@@ -26,10 +26,8 @@ _LOADED: dict[tuple[str, str], object] = {}
 
 
 def _app() -> str:
-    from pyspark import SparkContext
-
-    sc = SparkContext._active_spark_context
-    return sc.applicationId if sc is not None else ""
+    spark = SparkSession.getActiveSession()
+    return spark.sparkContext.applicationId if spark is not None else ""
 
 
 def _key(path: str) -> str:
