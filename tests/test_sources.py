@@ -77,3 +77,14 @@ def test_export_keeps_nulls_and_iso_dates(spark):
         {"Date": "2024-03-10", "Avg_Order_Value": None},
     ]
     assert read_records(spark, path, "Date string, Avg_Order_Value double").count() == 2
+
+
+def test_file_topic_offsets_are_unique_and_dense(spark):
+    df = odd_history(spark).repartition(3)
+    topic = os.path.join(tempfile.mkdtemp(), "topic")
+    publish(df, topic)
+    msgs = read_messages(spark, topic, stream=False)
+    assert msgs.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    per = msgs.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
+    assert all(r.lo == 0 and r.hi == r.n - 1 for r in per)
+    assert sum(r.n for r in per) == df.count()
