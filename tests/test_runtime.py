@@ -42,5 +42,9 @@ def test_cli_runs_a_job(spark, sf0001, capsys):
     out = os.path.join(tempfile.mkdtemp(), "daily")
     cli.main(["daily_sales", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+    ranged = os.path.join(tempfile.mkdtemp(), "ranged")
+    cli.main(["daily_sales_in_range", sf0001, "--set", "start=2024-03-01", "--set", "end=2024-03-31", "--out", ranged])
+    days = [r.Date for r in spark.read.parquet(ranged).collect()]
+    assert days and all(d.year == 2024 and d.month == 3 for d in days)
     cli.main(["list"])
     assert "recommend_all_customers" in capsys.readouterr().out
