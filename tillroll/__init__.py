@@ -16,6 +16,7 @@ Layout:
 - ``ml``: MLlib pipelines, metrics and the recommender.
 - ``plans``: ready-made jobs of ``(spark, tables_dir)`` that read the shop's
   tables from one folder and return a result DataFrame.
+- ``cli``: runs one ready-made job from the command line.
 """
 
 __version__ = "0.1.0"
