@@ -30,7 +30,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def spread_stream(stream: DataFrame, batch_view: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """A stream spread like :func:`spread`, judged by ``batch_view``: the same
+    """A stream spread like :func:`spread`, sized by ``batch_view``: the same
     source read as a batch, whose partition count a micro-batch matches."""
     target = too_few_partitions(batch_view, min_partitions)
     return stream.repartition(target) if target else stream
