@@ -265,3 +265,20 @@ def test_numeric_categories_tie_by_text(spark):
     assert table == {"7.0": 0, "10.0": 1, "9.0": 2, None: 3}
     fitted = StringIndexer(inputCol="c", outputCol="i", handleInvalid="keep").fit(df)
     assert list(fitted.labels) == ["7.0", "10.0", "9.0"]
+
+
+def test_sequential_index_across_many_partitions(spark):
+    rnd = random.Random(9)
+    rows = [(i, rnd.randint(0, 30)) for i in range(5000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "k int, n int").repartition(11)
+        ordered_parts = df.orderBy("n").rdd.getNumPartitions()
+        out = sequential_index(df, [F.desc("n"), F.asc("k")], "pos").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ordered_parts > 1
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    got = sorted(out, key=lambda r: r.pos)
+    assert [r.pos for r in got] == list(range(len(rows)))
+    assert [(r.k, r.n) for r in got] == want
