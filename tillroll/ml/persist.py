@@ -69,10 +69,16 @@ def load_with(loader: Callable[[str], M], path: str, cached: bool = True) -> M:
 
 
 def load_or_fit(path: str, fit: Callable[[], M], load: Callable[[str], M] = load_model) -> M:
-    """The model saved at ``path``, or a new fit saved there when none is."""
+    """The model saved at ``path``, or a new fit saved there when none is.
+
+    If another job saved a model there in the meantime, that one is loaded
+    and used, so concurrent jobs agree on one model."""
     try:
         return load(path)
     except Exception:
         model = fit()
-        save_model(model, path)
+        try:
+            save_model(model, path)
+        except Exception:
+            return load(path)
         return model

@@ -38,7 +38,10 @@ def _dictionary(spark: SparkSession, tables_dir: str, name: str, build: Callable
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        save_table(build(), path)
+        try:
+            save_table(build(), path)
+        except AnalysisException:
+            pass  # written meanwhile by another job: read that copy
         return spark.read.parquet(path)
 
 
