@@ -282,3 +282,12 @@ def test_sequential_index_across_many_partitions(spark):
     got = sorted(out, key=lambda r: r.pos)
     assert [r.pos for r in got] == list(range(len(rows)))
     assert [(r.k, r.n) for r in got] == want
+
+
+def test_list_scores_equal_predictions(spark, sf001):
+    model, customers, items = rec_jobs.recommender(spark, sf001)
+    lists = rec.recommend(model, customers, items, n=5)
+    pairs = lists.join(items.select(F.col("index").alias("item"), F.col("label").alias("Product_Type")), "Product_Type")
+    scored = rec.predict(model, pairs)
+    assert scored.count() == lists.count()
+    assert scored.where(F.col("score") != F.col("prediction")).count() == 0
