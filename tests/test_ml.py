@@ -291,3 +291,18 @@ def test_list_scores_equal_predictions(spark, sf001):
     scored = rec.predict(model, pairs)
     assert scored.count() == lists.count()
     assert scored.where(F.col("score") != F.col("prediction")).count() == 0
+
+
+def test_models_generalise_on_planted_rows(spark):
+    df = planted_rows(spark, n=900, seed=21).withColumn("Total_Amount", F.col("Planted"))
+    train, held = df.randomSplit([0.7, 0.3], seed=5)
+    forest = revenue.fit_revenue_forest(train, num_trees=20)
+    m = revenue.regression_metrics(forest.transform(held)).first()
+    assert m.r2 > 0.9
+    linear = revenue.fit_revenue_linear(train)
+    assert revenue.regression_metrics(linear.transform(held)).first().r2 > 0.999
+    by_income = planted_rows(spark, n=900, seed=22)
+    train, held = by_income.randomSplit([0.7, 0.3], seed=6)
+    classifier = payment.fit_payment_classifier(train, num_trees=10)
+    scored = payment.score_payment(classifier, held).select("Payment_Method", "predicted").collect()
+    assert sum(r.predicted == r.Payment_Method for r in scored) / len(scored) > 0.95
