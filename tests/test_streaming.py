@@ -156,3 +156,11 @@ def test_store_by_month_prunes_date_ranges(spark, sf0001, capsys):
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()] and got.count() > 0
     got.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(sale_month" in capsys.readouterr().out
+
+
+def test_live_results_before_any_batch(spark):
+    missing = os.path.join(tempfile.mkdtemp(prefix="none-"), "out")
+    totals = live.read_daily_totals(spark, missing)
+    assert totals.count() == 0 and totals.columns == ["Date", "Total_Amount"]
+    feed = live.read_latest(spark, missing, empty_schema="timestamp timestamp, partition int, offset bigint")
+    assert feed.count() == 0

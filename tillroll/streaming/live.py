@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.parsing import money, parse_sale_day
@@ -58,15 +59,22 @@ def write_daily_totals(
     return with_trigger(writer, trigger).start()
 
 
-def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    written = spark.read.parquet(path)
+def _latest_epoch(spark: SparkSession, path: str, empty_schema: str | None = None) -> DataFrame:
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        if empty_schema is None:
+            raise
+        # No batch has run yet (nothing arrived): an empty result.
+        return spark.createDataFrame([], empty_schema)
     last = written.agg(F.max(EPOCH)).first()[0]
     return written.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The current daily totals (the latest batch's table), day ascending."""
-    return _latest_epoch(spark, path).orderBy("Date")
+    """The current daily totals (the latest batch's table), day ascending;
+    empty when no batch has run yet."""
+    return _latest_epoch(spark, path, "Date date, Total_Amount double").orderBy("Date")
 
 
 def write_latest(
@@ -102,7 +110,12 @@ def write_latest(
 
 
 def read_latest(
-    spark: SparkSession, path: str, n: int = 20, order_by: tuple[str, ...] = ("timestamp", "partition", "offset")
+    spark: SparkSession,
+    path: str,
+    n: int = 20,
+    order_by: tuple[str, ...] = ("timestamp", "partition", "offset"),
+    empty_schema: str | None = None,
 ) -> DataFrame:
-    """The current feed: the rows of the latest batch, newest first."""
-    return _latest_epoch(spark, path).orderBy(*[F.desc(c) for c in order_by]).limit(n)
+    """The current feed: the rows of the latest batch, newest first. With
+    ``empty_schema``, an empty feed of that schema when no batch has run."""
+    return _latest_epoch(spark, path, empty_schema).orderBy(*[F.desc(c) for c in order_by]).limit(n)
