@@ -48,3 +48,24 @@ def test_cli_runs_a_job(spark, sf0001, capsys):
     assert days and all(d.year == 2024 and d.month == 3 for d in days)
     cli.main(["list"])
     assert "recommend_all_customers" in capsys.readouterr().out
+
+
+def test_package_stands_alone():
+    import shutil
+    import subprocess
+    import sys
+
+    import tillroll
+
+    alone = tempfile.mkdtemp(prefix="alone-")
+    shutil.copytree(os.path.dirname(tillroll.__file__), os.path.join(alone, "tillroll"))
+    code = (
+        "import importlib, pkgutil, tillroll\n"
+        "for m in pkgutil.walk_packages(tillroll.__path__, 'tillroll.'):\n"
+        "    if m.name != 'tillroll.__main__':\n"
+        "        importlib.import_module(m.name)\n"
+        "print('ok')\n"
+    )
+    out = subprocess.run([sys.executable, "-c", code], cwd=alone, capture_output=True, text=True, timeout=300,
+                         env={**os.environ, "PYTHONPATH": alone})
+    assert out.returncode == 0 and out.stdout.strip() == "ok", out.stderr
