@@ -1,0 +1,83 @@
+"""Token ids of texts, found word by word.
+
+A byte-level BPE tokenizer splits a text by a pattern and encodes each match on
+its own. The pattern always cuts before a single space that a visible character
+follows, so texts can first be cut there into words, which repeat often and
+need encoding only once.
+"""
+
+from __future__ import annotations
+
+import re
+from array import array
+from base64 import b64decode
+from functools import lru_cache
+
+import tiktoken
+from tokenizers import Tokenizer
+
+# How the rank files' vocabularies split a text.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Words that one task remembers; beyond that it starts anew.
+REMEMBERED = 400_000
+
+_CUT = re.compile(r" (?=\S)")
+_WIDE_GAP = re.compile(r" \s")
+
+
+def cut_words(text: str) -> list[str]:
+    """``text`` cut before single spaces; all words but the first, which may be
+    empty, begin with a space."""
+    words = (_CUT.split if _WIDE_GAP.search(text) else _split)(text)
+    return words[:1] + [" " + w for w in words[1:]]
+
+
+def _split(text: str) -> list[str]:
+    return text.split(" ")
+
+
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
+@lru_cache(maxsize=4)
+def ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Token bytes and ids of a rank file's content."""
+    return {b64decode(token): int(rank) for token, rank in (line.split() for line in vocabulary.splitlines() if line)}
+
+
+@lru_cache(maxsize=4)
+def rank_encoder(vocabulary: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks(vocabulary), special_tokens={})
+
+
+@lru_cache(maxsize=4)
+def json_encoder(definition: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+class Words(dict):
+    """Packed token ids of each word met so far, for a tokenizer given as the
+    content of its JSON file."""
+
+    def __init__(self, definition: bytes):
+        self._tokenizer = json_encoder(definition)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The whole text's packed ids; a missing text has none."""
+        return b"".join(map(self.__getitem__, cut_words(text))) if text else b""
+
+
+@lru_cache(maxsize=2)
+def remembered_words(definition: bytes) -> Words:
+    """One memory of words for each Python worker."""
+    return Words(definition)
