@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact, packing, sharding
+from tillroll.llm import chunks, exact, packing, sharding, simhash
 from tillroll.sources.tables import read_table
 
 
@@ -36,6 +36,21 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint over three-word shingles and the smallest id
+    of its group of near-duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    mark = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select(F.col("id").alias("doc_id"), mark.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage that an earlier document holds too, in UTF-8 bytes, with
+    the documents that keep it."""
+    passages = chunks.repeated_passages(read_table(spark, tables_dir, "documents"))
+    return passages.select(F.col("id").alias("doc_id"), "start", (F.col("stop") - F.col("start")).alias("length"), F.col("first_ids").alias("first_doc_ids"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group."""
     return exact.duplicate_groups(read_table(spark, tables_dir, "documents")).select(
