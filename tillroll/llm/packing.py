@@ -16,22 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import partition_offsets, written
-from tillroll.llm.words import packed, remembered_words
+from tillroll.llm.tokens import ID_BYTES, encode, pack_ids
 
-ID_BYTES = 4
 
-
-def tokenized(docs: DataFrame, tokenizer: bytes, end_token: int, id_col: str, text_col: str) -> DataFrame:
+def tokenized(docs: DataFrame, ranks: bytes, end_token: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, tokens, part, before)``: packed ids of each document, the task
     that made them and the tokens that this task made before."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, end = TaskContext.get().partitionId(), 0, packed([end_token])
-        words = remembered_words(tokenizer)
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, end = TaskContext.get().partitionId(), 0, pack_ids([end_token])
         for batch in batches:
             tokens, starts = [], []
             for text in batch.column(1):
-                tokens.append(words.encode(text.as_py()) + end)
+                tokens.append(encode(text.as_py(), ranks) + end)
                 starts.append(before)
                 before += len(tokens[-1]) // ID_BYTES
             yield pa.RecordBatch.from_arrays(
@@ -41,23 +38,23 @@ def tokenized(docs: DataFrame, tokenizer: bytes, end_token: int, id_col: str, te
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col), F.col(text_col))
-    return rows.mapInArrow(encode, f"id {kind}, tokens binary, part int, before long")
+    return rows.mapInArrow(lay_out, f"id {kind}, tokens binary, part int, before long")
 
 
 def pack(
-    docs: DataFrame, tokenizer: bytes, length: int = 2048, end_token: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks: bytes, length: int = 2048, end_token: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The pieces of all documents: ``(id, start, tokens, doc_tokens,
     sequence_id, offset)``.
 
-    ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file.
+    ``ranks`` is the content of a byte-level BPE vocabulary's rank file.
     ``start`` counts the document's tokens before the piece, ``offset`` the
     sequence's; ``tokens`` are little-endian unsigned 32-bit ids. A document
     longer than its sequence's room goes on in the next one. Missing and empty
     texts are a single end token. Repeated rows are packed each time. An empty
     table has no pieces.
     """
-    lines = written(tokenized(docs, tokenizer, end_token, id_col, text_col), "packing")
+    lines = written(tokenized(docs, ranks, end_token, id_col, text_col), "packing")
     size = (F.octet_length("tokens") / ID_BYTES).cast("long")
     totals = lines.groupBy("part").agg(F.sum(size).alias("size"))
     placed = lines.join(partition_offsets(totals, "part", "size"), "part").select(
@@ -89,7 +86,7 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_token: int = 0) -> Data
         .select("sequence_id", joined.alias("line"), F.col("pieces.id").alias("doc_ids"))
         .select(
             "sequence_id",
-            F.rpad("line", length * ID_BYTES, F.lit(packed([pad_token]))).alias("tokens"),
+            F.rpad("line", length * ID_BYTES, F.lit(pack_ids([pad_token]))).alias("tokens"),
             (F.octet_length("line") / ID_BYTES).cast("int").alias("n_tokens"),
             "doc_ids",
         )
