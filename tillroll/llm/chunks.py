@@ -113,7 +113,7 @@ def repeated_passages(
         .where("first_id < last_id")
         .drop("last_id")
     )
-    again = found.join(broadcast_if_small(written(shared, "shared-chunks")), ["high", "low"]).where("id > first_id")
+    again = found.join(shared, ["high", "low"]).where("id > first_id")
     by_place = Window.partitionBy("id").orderBy("start")
     reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
