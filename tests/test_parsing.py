@@ -29,7 +29,7 @@ def brute_sale_day(text):
 
 
 def brute_amount(text):
-    if text is None or not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", text):
+    if text is None or not re.fullmatch(r"[+-]?\d+(\.\d*)?([eE][+-]?\d+)?", text):
         return None
     v = float(text)
     return v if math.isfinite(v) else None
@@ -163,3 +163,28 @@ def test_parsers_agree_with_brute_force_on_random_text(spark, dates, amounts):
     a = spark.createDataFrame([(x,) for x in set(amounts)], "s string")
     for r in a.select("s", parse_amount("s").alias("v")).collect():
         assert r.v == brute_amount(r.s), r.s
+
+
+def test_odd_json_values_are_not_records(spark):
+    # Values made up for the test: only the first and last are one JSON object.
+    values = ['{"Age": 3.0}', '{"Age": 3.0} x', '{"Age": 3.0}{"Age": 4.0}', '{"Age": 3.0},{"Age": 4.0}', "{'Age': 3.0}", '[{"Age": 3.0}]', "3", "", None, ' {"Age": 5.0} ']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    found = {r.i: r.age for r in df.select("i", decode_value("v").getField("Age").alias("age")).collect()}
+    assert found == {0: 3.0, 9: 5.0, **{i: None for i in range(1, 9)}}
+
+
+def test_line_breaks_and_infinity_are_not_amounts(spark):
+    df = spark.createDataFrame([("5\n",), (".5",), ("+3",), ("1e999",)], "t string")
+    assert [r.a for r in df.select(parse_amount("t").alias("a")).collect()] == [None, None, 3.0, None]
+    assert [r.a for r in spark.range(1).select(nan_to_null(F.lit(float("inf"))).alias("a")).collect()] == [None]
+
+
+def test_large_amounts_count(spark):
+    from tillroll.functions.formatting import money_sum_text
+    from tillroll.functions.parsing import money_sum
+
+    rows = [("a", 1e31), ("a", 10.0), ("b", 5e29), ("b", 5e29), ("b", 5e29), ("b", 5e29), ("c", None), ("d", 5e14), ("d", 0.02)]
+    sums = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(money_sum("x").alias("s"), money_sum_text("x").alias("t"), F.count("x").alias("n"))
+    found = {r.k: (r.s, r.t) for r in sums.collect()}
+    assert found["a"][0] == 1e31 + 10 and found["b"][0] == 2e30 and found["c"] == (0.0, "0.00")
+    assert found["d"][1] == "500000000000000.02" and float(found["b"][1]) == 2e30

@@ -4,7 +4,6 @@ from tillroll.functions.parsing import (
     MONEY,
     iso_date,
     missing_text_to_null,
-    money,
     money_sum,
     nan_to_null,
     parse_amount,
@@ -24,7 +23,6 @@ __all__ = [
     "iso_date",
     "iso_text",
     "missing_text_to_null",
-    "money",
     "money_sum",
     "nan_to_null",
     "parse_amount",

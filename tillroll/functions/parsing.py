@@ -16,16 +16,18 @@ from pyspark.sql import types as T
 from tillroll.schema import MISSING_TEXT
 
 # Sale dates: month/day/four-digit year, one or two digits for month and day.
-SALE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SALE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 SALE_DATE_FORMAT = "M/d/yyyy"
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
-# exponent. Rejects NaN, Infinity, commas, blanks and type suffixes.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent. Rejects NaN, Infinity, commas, blanks, line breaks and type suffixes.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Money is summed exactly as a decimal and rounded to double once, so a total
 # does not depend on the order rows arrive in (partitions, retries, engines).
-MONEY = T.DecimalType(38, 8)
+# Amounts of this size or more do not fit: they are summed as doubles and added.
+LARGE_AMOUNT = 1e18
+MONEY = T.DecimalType(28, 8)
 
 _ISO_BOUND = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -35,8 +37,9 @@ def _col(c: Column | str) -> Column:
 
 
 def nan_to_null(c: Column | str) -> Column:
-    """A double with NaN turned into null."""
-    return F.nanvl(_col(c), F.lit(None).cast("double"))
+    """A double with NaN and infinity turned into null."""
+    c = _col(c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def missing_text_to_null(c: Column | str) -> Column:
@@ -87,16 +90,21 @@ def parse_customer_ref(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), whole)
 
 
-def money(c: Column | str) -> Column:
-    """An amount as an exact decimal, for order-independent sums."""
-    return _col(c).try_cast(MONEY)
+def exact_sum(c: Column | str) -> Column:
+    """Exact decimal sum of the amounts below ``LARGE_AMOUNT``; null if none."""
+    c = _col(c)
+    return F.sum(F.when(F.abs(c) < LARGE_AMOUNT, c.try_cast(MONEY)))
+
+
+def large_sum(c: Column | str) -> Column:
+    """Sum of the amounts from ``LARGE_AMOUNT`` on, as a double; null if none."""
+    c = _col(c)
+    return F.sum(F.when(F.abs(c) >= LARGE_AMOUNT, c))
 
 
-def money_sum(c: Column | str, empty_as_zero: bool = True) -> Column:
-    """Exact sum of the non-null amounts, as a double. A group whose amounts
-    are all null sums to 0 (or null when ``empty_as_zero`` is false)."""
-    total = F.sum(money(c)).cast("double")
-    return F.coalesce(total, F.lit(0.0)) if empty_as_zero else total
+def money_sum(c: Column | str) -> Column:
+    """Sum of the non-null amounts, as a double; 0 when all are null."""
+    return F.coalesce(exact_sum(c).cast("double"), F.lit(0.0)) + F.coalesce(large_sum(c), F.lit(0.0))
 
 
 def iso_date(text: str | None) -> _dt.date | None:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import money, money_sum
+from tillroll.functions.formatting import money_sum_text
+from tillroll.functions.parsing import money_sum
 from tillroll.operators.filters import for_product_category, for_product_type, in_date_range
 from tillroll.schema import FEED_FIELDS
 
@@ -53,15 +54,18 @@ def product_popularity(df: DataFrame, start: str | None = None, end: str | None
     )
 
 
-def top_customers(df: DataFrame, n: int = 10) -> DataFrame:
+def top_customers(df: DataFrame, n: int = 10, as_text: bool = False) -> DataFrame:
     """The ``n`` biggest spenders by (customer id, name) pair:
-    ``(Customer_ID, Name, Total_Amount)``. Ties by id, then name."""
+    ``(Customer_ID, Name, Total_Amount)``. Ties by id, then name. With
+    ``as_text``, the spend is text with two decimals, rounded from the exact sum."""
+    shown = money_sum_text("Total_Amount") if as_text else money_sum("Total_Amount")
     return (
         df.where(F.col("Customer_ID").isNotNull() & F.col("Name").isNotNull())
         .groupBy("Customer_ID", "Name")
-        .agg(money_sum("Total_Amount").alias("Total_Amount"))
-        .orderBy(F.desc("Total_Amount"), F.asc("Customer_ID"), F.asc("Name"))
+        .agg(shown.alias("shown"), money_sum("Total_Amount").alias("spent"))
+        .orderBy(F.desc("spent"), F.asc("Customer_ID"), F.asc("Name"))
         .limit(n)
+        .select("Customer_ID", "Name", F.col("shown").alias("Total_Amount"))
     )
 
 
@@ -69,7 +73,7 @@ def avg_order_value(df: DataFrame) -> DataFrame:
     """Mean amount per day over rows (sale lines, not orders), day ascending:
     ``(Date, Avg_Order_Value)``; null for a day whose amounts are all missing."""
     n = F.count("Total_Amount")
-    total = F.sum(money("Total_Amount")).cast("double")
+    total = money_sum("Total_Amount")
     return (
         df.where(F.col("sale_day").isNotNull())
         .groupBy(F.col("sale_day").alias("Date"))

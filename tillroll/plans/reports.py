@@ -70,6 +70,19 @@ def daily_sales_for_product_type(spark: SparkSession, tables_dir: str, product_t
 DAILY_SALES_FOR_PRODUCT_TYPE_SQL = _DAILY.replace("{where}", "AND Product_Type = 'Tea'")
 
 
+def daily_sales_in_range_for_product_type(
+    spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-05-31", product_type: str = "Drone"
+) -> DataFrame:
+    """Daily sales of one product type within an inclusive ISO date range."""
+    docs = store_documents(spark, tables_dir, **({"Product_Type": product_type} if product_type else {}))
+    return ops.daily_sales(docs, start=start, end=end, product_type=product_type)
+
+
+DAILY_SALES_IN_RANGE_FOR_PRODUCT_TYPE_SQL = _DAILY.replace(
+    "{where}", "AND Product_Type = 'Drone' AND sale_day BETWEEN DATE '2024-03-01' AND DATE '2024-05-31'"
+)
+
+
 def daily_sales_for_category(
     spark: SparkSession, tables_dir: str, product_category: str = "Grocery"
 ) -> DataFrame:
@@ -113,11 +126,12 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TOP = (
     "WITH s AS (" + STORE_SQL + "), t AS (\n"
-    "SELECT Customer_ID, Name, " + MONEY_SUM_SQL.format(c="Total_Amount") + " AS Total_Amount\n"
+    "SELECT Customer_ID, Name, " + MONEY_SUM_SQL.format(c="Total_Amount") + " AS Total_Amount,\n"
+    "COALESCE(SUM(CAST(Total_Amount AS DECIMAL(38, 8))), 0) AS exact\n"
     "FROM s WHERE Customer_ID IS NOT NULL AND Name IS NOT NULL GROUP BY Customer_ID, Name)\n"
 )
 
-TOP_CUSTOMERS_SQL = _TOP + "SELECT * FROM t ORDER BY Total_Amount DESC, Customer_ID, Name LIMIT 10"
+TOP_CUSTOMERS_SQL = _TOP + "SELECT * EXCLUDE (exact) FROM t ORDER BY Total_Amount DESC, Customer_ID, Name LIMIT 10"
 
 
 def avg_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,12 +231,12 @@ FILTER_PRODUCT_TYPE_SQL = (
 
 def format_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-customer report with spend as two-decimal text."""
-    return format_report(ops.top_customers(store_documents(spark, tables_dir), n=10))
+    return format_report(ops.top_customers(store_documents(spark, tables_dir), n=10, as_text=True))
 
 
 FORMAT_REPORT_VALUES_SQL = (
     _TOP
-    + "SELECT Customer_ID, Name, CAST(ROUND(CAST(Total_Amount AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2))::VARCHAR AS Total_Amount\n"
+    + "SELECT Customer_ID, Name, CAST(ROUND(exact, 2) AS DECIMAL(38, 2))::VARCHAR AS Total_Amount\n"
     "FROM t ORDER BY t.Total_Amount DESC, Customer_ID, Name LIMIT 10"
 )
 
@@ -257,6 +271,7 @@ JOBS = (
     "daily_sales_in_range",
     "daily_sales_for_product_type",
     "daily_sales_for_category",
+    "daily_sales_in_range_for_product_type",
     "product_popularity",
     "product_popularity_in_range",
     "top_customers",

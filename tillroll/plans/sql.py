@@ -12,7 +12,7 @@ SALE_DAY_SQL = (
 )
 
 AMOUNT_SQL = (
-    r"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    r"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?') "
     "AND isfinite(TRY_CAST({c} AS DOUBLE)) THEN TRY_CAST({c} AS DOUBLE) END"
 )
 
