@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.ml import payment, revenue, segments
 from tillroll.ml import recommend as rec
-from tillroll.ml.persist import load_model, save_model
+from tillroll.ml.persist import load_model, save_version
 from tillroll.operators.cleaning import fill_defaults, require
 from tillroll.operators.indexing import category_index_table, sequential_index
 from tillroll.plans import recommend as rec_jobs
@@ -15,9 +15,16 @@ from tillroll.plans import revenue as revenue_jobs
 from tillroll.plans import segments as segment_jobs
 from tillroll.plans import training
 
+from tillroll.session import fresh_dir
+from tillroll.sources.versions import newest_version
+
 from tests.sqlcheck import assert_same
 
 
+def saved_model(spark, tables_dir, name):
+    return load_model(spark, newest_version(spark, training.model_folder(spark, tables_dir, name)))
+
+
 def test_sequential_index_is_dense_and_ordered(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.randint(0, 50)) for i in range(3000)]
@@ -113,7 +120,7 @@ def test_linear_recovers_planted_and_matches_numpy(spark, sf001):
     assert coef["Age"] == pytest.approx(0.5, abs=1e-6)
     # On the shop's history, against a least-squares solve.
     got = revenue_jobs.train_revenue_linear(spark, sf001).collect()
-    model = load_model(training.model_path(spark, sf001, "revenue_linear"))
+    model = saved_model(spark, sf001, "revenue_linear")
     rows = model.transform(revenue_jobs.revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
     x = np.array([[1.0, *r.features.toArray()] for r in rows])
     beta = np.linalg.lstsq(x, np.array([r.Total_Amount for r in rows]), rcond=None)[0]
@@ -122,7 +129,7 @@ def test_linear_recovers_planted_and_matches_numpy(spark, sf001):
 
 def test_elastic_net_is_a_minimum(spark, sf001):
     got = [r.coefficient for r in revenue_jobs.train_revenue_elastic_net(spark, sf001).collect()]
-    model = load_model(training.model_path(spark, sf001, "revenue_elastic_net"))
+    model = saved_model(spark, sf001, "revenue_elastic_net")
     rows = model.transform(revenue_jobs.revenue_rows(spark, sf001)).select("features", "Total_Amount").collect()
     x = np.array([r.features.toArray() for r in rows])
     y = np.array([r.Total_Amount for r in rows])
@@ -150,9 +157,10 @@ def test_forest_laws_and_reload(spark, sf001):
     assert m.rmse == pytest.approx(float(np.sqrt(((rows.prediction - rows.Total_Amount) ** 2).mean())), rel=1e-9)
     var = rows.Total_Amount.var(ddof=0)
     assert m.rmse**2 == pytest.approx((1 - m.r2) * var, rel=1e-9)
-    path = training.work_dir(spark, "test_models", "forest")
-    save_model(load_model(training.model_path(spark, sf001, "revenue_forest")), path)
-    out = revenue_jobs.save_and_reload(spark, sf001, path)
+    folder = fresh_dir(spark, "test_models", "forest")
+    save_version(spark, folder, model=saved_model(spark, sf001, "revenue_forest"))
+    out = revenue_jobs.save_and_reload(spark, sf001, folder)
+    assert newest_version(spark, folder).number == 2
     assert out.where(F.col("prediction_saved") != F.col("prediction_reloaded")).count() == 0
 
 
@@ -231,7 +239,7 @@ def test_recommendation_jobs_agree(spark, sf001):
 
 def test_segments_are_nearest_to_their_own_mean(spark, sf001):
     out = segment_jobs.train_segments(spark, sf001)
-    model = load_model(training.model_path(spark, sf001, "segments"))
+    model = saved_model(spark, sf001, "segments")
     rows = model.transform(training.segment_inputs(spark, sf001)).select("features", "cluster").collect()
     x = np.array([r.features.toArray() for r in rows])
     y = np.array([r.cluster for r in rows])
@@ -306,3 +314,67 @@ def test_models_generalise_on_planted_rows(spark):
     classifier = payment.fit_payment_classifier(train, num_trees=10)
     scored = payment.score_payment(classifier, held).select("Payment_Method", "predicted").collect()
     assert sum(r.predicted == r.Payment_Method for r in scored) / len(scored) > 0.95
+
+
+def test_k_means_stops_before_its_limit(spark, sf001):
+    model = segments.fit_segments(training.segment_inputs(spark, sf001))
+    assert model.stages[-1].summary.numIter < segments.MAX_ITERATIONS
+
+
+def test_refit_covers_new_customers_and_later_runs_load_it(spark, sf0001, monkeypatch):
+    tables = fresh_dir(spark, "growing")
+    history = spark.read.parquet(f"{sf0001}/txn_history.parquet")
+    history.where("Customer_ID = 7777").write.parquet(f"{tables}/txn_history.parquet")
+    assert rec_jobs.train_recommender(spark, tables).select("Customer_ID").distinct().count() == 1
+    grown = fresh_dir(spark, "grown")
+    history.write.parquet(f"{grown}/txn_history.parquet")
+    monkeypatch.setattr(rec_jobs, "training_rows", lambda s, _: training.training_rows(s, grown))
+    customers = history.where("Customer_ID IS NOT NULL").select("Customer_ID").distinct().count()
+    assert rec_jobs.train_recommender(spark, tables).select("Customer_ID").distinct().count() == customers
+    monkeypatch.setattr(rec, "fit_recommender", None)  # a later run must not fit
+    assert rec_jobs.recommend_all_customers(spark, tables).select("Customer_ID").distinct().count() == customers
+
+
+def test_ties_at_the_last_place_go_by_name(spark):
+    from pyspark.ml.recommendation import ALSModel
+
+    ratings = spark.createDataFrame([(c, f"p{i}", 3.0) for c in range(4) for i in range(9)], "Customer_ID bigint, Product_Type string, Ratings double")
+    customers, items = rec.customer_table(ratings), rec.item_table(ratings)
+    model = rec.fit_recommender(rec.index_ratings(ratings, customers, items))
+    assert isinstance(model, ALSModel)
+    whole = {}
+    for r in rec.predict(model, rec.index_ratings(ratings, customers, items)).collect():
+        whole.setdefault(r.user, []).append((-r.prediction, r.Product_Type))
+    lists = rec.recommend(model, customers, items, n=5).collect()
+    assert len(lists) == 20
+    for r in lists:
+        assert sorted(whole[r.user])[r.rank - 1] == (-r.score, r.Product_Type)
+
+
+def test_one_customer_by_text(spark, sf001):
+    want = rec_jobs.recommend_all_customers(spark, sf001).where("Customer_ID = 7777").drop("Customer_ID").orderBy("rank").collect()
+    assert len(want) == 5
+    for text in ("7777", " 07777.0 "):
+        assert rec_jobs.recommend_for_customer(spark, sf001, text).collect() == want
+    assert rec_jobs.recommend_for_customer(spark, sf001, "abc").count() == 0
+
+
+def test_payment_segments(spark, sf001):
+    found = segment_jobs.segment_customers_by_payment(spark, sf001)
+    history = training.history(spark, sf001).where("Customer_ID IS NOT NULL")
+    assert found.count() == history.select("Customer_ID").distinct().count()
+    assert found.agg(F.sum("sales")).first()[0] == history.count()
+    assert {r[0] for r in found.select("cluster").distinct().collect()} == {0, 1, 2}
+    counts = history.where("Payment_Method IS NOT NULL").groupBy("Customer_ID", "Payment_Method").count().collect()
+    main = {}
+    for r in sorted(counts, key=lambda r: (r["count"], [-ord(c) for c in r.Payment_Method])):
+        main[int(r.Customer_ID)] = r.Payment_Method
+    assert {r.Customer_ID: r.main_method for r in found.collect() if r.main_method} == main
+
+
+def test_revenue_models_are_compared_on_stored_sales(spark, sf001):
+    rows = revenue_jobs.compare_revenue_models(spark, sf001).collect()
+    assert {r.model for r in rows} == {"linear", "elastic_net", "forest"}
+    assert [r.model for r in rows if r.best] == [min(rows, key=lambda r: (r.rmse, r.model)).model]
+    by_error = sorted(rows, key=lambda r: r.rmse)
+    assert by_error == sorted(rows, key=lambda r: -r.r2)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tillroll.operators.cleaning import TRAINING_DEFAULTS, fill_defaults, prepare_training, require
 from tillroll.operators.filters import for_product_category, for_product_type, in_date_range
@@ -55,8 +56,8 @@ def test_label_decoding_and_prediction_join(spark):
     preds = spark.createDataFrame([(30.0, "F", "Toys", 2)], "Age double, Gender string, Product_Category string, prediction int")
     out = attach_predictions(rows, preds).collect()
     assert sorted((r.Age is None, r.prediction) for r in out) == [(False, 2), (False, 2), (True, None)]
-    with pytest.raises(ValueError):
-        attach_predictions(rows, preds.unionByName(preds))
+    with pytest.raises(PySparkException, match="more than one row"):
+        attach_predictions(rows, preds.unionByName(preds)).collect()
     big = spark.range(20)
     assert broadcast_if_small(big, max_rows=10) is big
 

@@ -6,8 +6,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer
 
 from tillroll import cli
-from tillroll.ml.persist import load_model, save_model, save_table
+from tillroll.ml.persist import load_model, load_table, save_version
 from tillroll.session import fresh_dir, shared_root, work_dir
+from tillroll.sources.versions import new_version, newest_version
 
 
 def test_outputs_live_under_the_shared_folder(spark):
@@ -18,27 +19,26 @@ def test_outputs_live_under_the_shared_folder(spark):
     assert fresh_dir(spark, "x") != path
 
 
-def test_saves_never_replace_what_others_wrote(spark):
+def test_versions_replace_each_other_and_keep_foreign_files(spark):
     df = spark.createDataFrame([("a",), ("b",)], "c string")
     model = Pipeline(stages=[StringIndexer(inputCol="c", outputCol="i")]).fit(df)
-    foreign = os.path.join(tempfile.mkdtemp(), "model")
-    os.makedirs(foreign)
-    open(os.path.join(foreign, "keep.txt"), "w").write("not ours")
-    with pytest.raises(Exception):
-        save_model(model, foreign)
-    assert os.path.exists(os.path.join(foreign, "keep.txt"))
-    ours = os.path.join(tempfile.mkdtemp(), "model")
-    save_model(model, ours)
-    save_model(model, ours)  # replacing our own copy is allowed
-    assert load_model(ours, cached=False).transform(df).count() == 2
-    table = os.path.join(tempfile.mkdtemp(), "t")
-    save_table(df, table)
-    save_table(df, table)
-    assert spark.read.parquet(table).count() == 2
+    folder = os.path.join(tempfile.mkdtemp(), "model")
+    assert newest_version(spark, folder) is None
+    os.makedirs(folder)
+    open(os.path.join(folder, "keep.txt"), "w").write("not ours")
+    first = save_version(spark, folder, model=model, rows=df)
+    second = save_version(spark, folder, model=model, rows=df.limit(1))
+    assert (first.number, second.number) == (1, 2) and newest_version(spark, folder) == second
+    assert load_model(spark, second, cached=False).transform(df).count() == 2
+    assert load_table(spark, second, "rows").count() == 1 and load_table(spark, first, "rows").count() == 2
+    df.write.parquet(f"{new_version(folder, 3).path}/rows")  # never completed
+    assert newest_version(spark, folder) == second
+    assert newest_version(spark, folder, below=2) == first
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
 
 
 def test_cli_runs_a_job(spark, sf0001, capsys):
-    assert "daily_sales" in cli.jobs() and len(cli.jobs()) == 50
+    assert "daily_sales" in cli.jobs() and len(cli.jobs()) == 58
     out = os.path.join(tempfile.mkdtemp(), "daily")
     cli.main(["daily_sales", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.ml.features import assembler, category_indexer, idx
-from tillroll.operators.partitioning import persisted, spread
+from tillroll.operators.partitioning import persisted, spread_for_fit
 
 LABEL = "Payment_Method"
 CATEGORIES: tuple[str, ...] = ("Customer_Segment", "Shipping_Method", "Income")
@@ -28,7 +28,7 @@ def fit_payment_classifier(
     df: DataFrame, num_trees: int = 50, max_depth: int = 5, max_bins: int = 64, seed: int = 42
 ) -> PipelineModel:
     """Fit on rows with a payment method; returns the scoring pipeline."""
-    with persisted(spread(df.where(F.col(LABEL).isNotNull()))) as labelled:
+    with persisted(spread_for_fit(df.where(F.col(LABEL).isNotNull()))) as labelled:
         return _fit(labelled, num_trees, max_depth, max_bins, seed)
 
 

@@ -1,84 +1,54 @@
-"""Saving and loading fitted models and the tables kept beside them.
+"""Saving and loading fitted models with the tables that belong to them.
 
-A save replaces an earlier copy only when this process wrote that copy
-itself; a folder it did not write is never deleted, and saving there fails.
-
-Loaded models are kept per application and path, so jobs that score with the
-same saved model read it once; saving to a path replaces what is kept for it.
+Everything that one fit makes is saved together as a new version (see
+:mod:`tillroll.sources.versions`), and loading takes the newest complete one. A
+new fit thus replaces the last one for later runs, also in other applications,
+while runs that still use the old version keep its files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import TypeVar, cast
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-M = TypeVar("M")
+from tillroll.sources.versions import Version, mark_complete, new_version, newest_version
 
-# Folders written by this process; only these are ever replaced.
-_WRITTEN: set[str] = set()
+M = TypeVar("M")
 
-# Loaded (or just saved) models by (application id, path).
+# Loaded (or just saved) models by (application id, path); a version's files
+# never change.
 _LOADED: dict[tuple[str, str], object] = {}
 
 
-def _app() -> str:
-    spark = SparkSession.getActiveSession()
-    return spark.sparkContext.applicationId if spark is not None else ""
-
-
-def _key(path: str) -> str:
-    return path.rstrip("/")
-
-
-def save_model(model: MLWritable, path: str) -> None:
-    """Save a fitted model at ``path``, replacing a copy this process saved
-    there before."""
-    writer = model.write()
-    if _key(path) in _WRITTEN:
-        writer = writer.overwrite()
-    writer.save(path)
-    _WRITTEN.add(_key(path))
-    _LOADED[(_app(), _key(path))] = model
-
-
-def save_table(df: DataFrame, path: str) -> None:
-    """Write a Parquet table at ``path``, replacing a copy this process wrote."""
-    mode = "overwrite" if _key(path) in _WRITTEN else "error"
-    df.write.mode(mode).parquet(path)
-    _WRITTEN.add(_key(path))
-
-
-def load_model(path: str, cached: bool = True) -> PipelineModel:
-    """The pipeline saved at ``path``; ``cached=False`` always reads it from
-    storage."""
-    return load_with(PipelineModel.load, path, cached)
-
-
-def load_with(loader: Callable[[str], M], path: str, cached: bool = True) -> M:
-    """Load with ``loader``, reusing a model already loaded in this application."""
-    key = (_app(), _key(path))
-    if cached and key in _LOADED:
-        return cast(M, _LOADED[key])
-    model = loader(path)
-    _LOADED[key] = model
-    return model
-
-
-def load_or_fit(path: str, fit: Callable[[], M], load: Callable[[str], M] = load_model) -> M:
-    """The model saved at ``path``, or a new fit saved there when none is.
-
-    If another job saved a model there in the meantime, that one is loaded
-    and used, so concurrent jobs agree on one model."""
-    try:
-        return load(path)
-    except Exception:
-        model = fit()
-        try:
-            save_model(model, path)
-        except Exception:
-            return load(path)
-        return model
+def save_version(spark: SparkSession, folder: str, **parts: MLWritable | DataFrame) -> Version:
+    """Save models and tables by name as the newest version in ``folder``."""
+    last = newest_version(spark, folder)
+    version = new_version(folder, last.number + 1 if last else 1)
+    for name, part in parts.items():
+        path = f"{version.path}/{name}"
+        if isinstance(part, DataFrame):
+            part.write.parquet(path)
+        else:
+            part.write().save(path)
+            _LOADED[spark.sparkContext.applicationId, path] = part
+    mark_complete(spark, version)
+    return version
+
+
+def load_model(
+    spark: SparkSession, version: Version, name: str = "model", load: Callable[[str], M] = PipelineModel.load, cached: bool = True
+) -> M:
+    """A model of a saved version; ``cached=False`` always reads it from storage."""
+    path = f"{version.path}/{name}"
+    key = (spark.sparkContext.applicationId, path)
+    if not cached or key not in _LOADED:
+        _LOADED[key] = load(path)
+    return _LOADED[key]
+
+
+def load_table(spark: SparkSession, version: Version, name: str) -> DataFrame:
+    return spark.read.parquet(f"{version.path}/{name}")

@@ -8,9 +8,8 @@ which are saved beside the model so that ids can be looked up later.
 Scale notes: the customer table grows with the data; it is broadcast only
 while it passes a row-count check and otherwise joined by a shuffle (adaptive
 execution splits a hot customer's partition). The item table has one row per
-product type and is broadcast after the same check. A
-recommendation list scores every product type for a customer, which is the
-size of the catalogue of product types, then keeps the best ``n``.
+product type and is broadcast after the same check. Factor updates gather all
+ratings of one customer or product type in one block.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.ml.persist import load_with, save_model, save_table
+from tillroll.ml.persist import load_model, load_table, save_version
 from tillroll.operators.indexing import frequency_index
 from tillroll.operators.joins import broadcast_if_small, decode_labels
 from tillroll.operators.partitioning import persisted
+from tillroll.sources.versions import Version
 
 USER, ITEM, RATING = "user", "item", "Ratings"
 
@@ -69,8 +69,7 @@ def fit_recommender(
     """Explicit-feedback ALS with non-negative factors.
 
     ``blocks`` sets how many user and item blocks the factor updates are
-    split into (Spark's default is 10); on a large cluster use about the
-    number of executor cores. With a checkpoint folder set, ALS cuts its
+    split into (Spark's default is 10). With a checkpoint folder set, ALS cuts its
     lineage every 10 iterations.
     """
     extra = {"numUserBlocks": blocks, "numItemBlocks": blocks} if blocks else {}
@@ -91,26 +90,22 @@ def fit_recommender(
         return als.fit(ratings)
 
 
-def save_recommender(model: ALSModel, customers: DataFrame, items: DataFrame, path: str) -> None:
-    """Save the model with its customer and item tables beside it."""
-    save_model(model, f"{path}/model")
-    save_table(customers, f"{path}/customers")
-    save_table(items, f"{path}/items")
+def save_recommender(spark: SparkSession, model: ALSModel, customers: DataFrame, items: DataFrame, folder: str) -> Version:
+    """Save the model with its customer and item tables as a new version."""
+    return save_version(spark, folder, model=model, customers=customers, items=items)
 
 
-def load_recommender(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """The saved model, customer table and item table."""
-    return (
-        load_with(ALSModel.load, f"{path}/model"),
-        spark.read.parquet(f"{path}/customers"),
-        spark.read.parquet(f"{path}/items"),
-    )
+def load_recommender(spark: SparkSession, version: Version) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """The model, customer table and item table of a saved version."""
+    model = load_model(spark, version, load=ALSModel.load)
+    return model, load_table(spark, version, "customers"), load_table(spark, version, "items")
 
 
 def predict(model: ALSModel, indexed: DataFrame) -> DataFrame:
-    """Predicted ratings (double) for indexed pairs; pairs with a customer or
-    item the model has no factors for are dropped."""
-    return model.transform(indexed).withColumn("prediction", F.col("prediction").cast("double"))
+    """Predicted ratings (double) for indexed pairs. A product type that no
+    customer with an id has rated has no factors and predicts 0."""
+    scored = model.copy({model.coldStartStrategy: "nan"}).transform(indexed)
+    return scored.withColumn("prediction", F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)))
 
 
 def recommend(
@@ -118,16 +113,24 @@ def recommend(
 ) -> DataFrame:
     """The ``n`` best product types per customer: ``(user, rank, Product_Type, score)``.
 
-    Every product type is scored for each customer of ``users`` (a frame with a
-    ``user`` column; all known customers when omitted) and the best ``n`` are
-    kept by score descending, ties by product type ascending. Already bought
-    items are not excluded.
+    ``users`` is a frame with a ``user`` column; all known customers when
+    omitted. Lists go by score descending, ties by product type ascending.
+    Already bought items are not excluded.
+
+    The model is asked for ``n + 1`` products. Only customers whose last place
+    is a tie with the next one need the whole catalogue to settle it by name.
     """
-    num_items = items.count()
-    if users is None:
-        lists = model.recommendForAllUsers(num_items)
-    else:
-        lists = model.recommendForUserSubset(users.select(USER).distinct(), num_items)
+    asked = n + 1
+    found = model.recommendForAllUsers(asked) if users is None else model.recommendForUserSubset(users.select(USER).distinct(), asked)
+    score = lambda place: F.get(F.col("recommendations"), F.lit(place)).getField("rating")
+    with persisted(found) as lists:
+        tied = lists.where(score(n - 1) == score(n)).select(USER)
+        whole = model.recommendForUserSubset(tied, items.count())
+        ranked = _ranked(lists.where(~F.coalesce(score(n - 1) == score(n), F.lit(False))).unionByName(whole), items, n)
+        return ranked.checkpoint()
+
+
+def _ranked(lists: DataFrame, items: DataFrame, n: int) -> DataFrame:
     scored = lists.select(USER, F.explode("recommendations").alias("_r")).select(
         USER, F.col("_r").getField(ITEM).alias(ITEM), F.col("_r").getField("rating").cast("double").alias("score")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ml.features import assembler, category_indexer, idx
-from tillroll.operators.partitioning import persisted, spread
+from tillroll.operators.partitioning import persisted, spread_for_fit
 
 LABEL = "Total_Amount"
 FOREST_FEATURES: tuple[str, ...] = ("Age", "Total_Purchases", "Ratings", idx("Customer_Segment"))
@@ -36,7 +36,7 @@ def fit_revenue_forest(
         seed=seed,
     )
     stages = [category_indexer(["Customer_Segment"]), assembler(FOREST_FEATURES), forest]
-    with persisted(spread(df)) as rows:
+    with persisted(spread_for_fit(df)) as rows:
         return Pipeline(stages=stages).fit(rows)
 
 
@@ -92,6 +92,6 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     )
     return agg.select(
         F.sqrt("_mse").alias("rmse"),
-        (F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"),
+        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"),
         "rows",
     )

@@ -19,16 +19,46 @@ from tillroll.operators.partitioning import persisted
 SEGMENT_FEATURES: tuple[str, ...] = tuple(idx(c) for c in SEGMENT_CATEGORIES) + ("Total_Amount", "Age")
 
 
+# Far above what a fit needs: it ends when the centres stop moving.
+MAX_ITERATIONS = 500
+
+
 def segment_pipeline(k: int = 3, seed: int = 1) -> Pipeline:
     return Pipeline(
         stages=[
             category_indexer(SEGMENT_CATEGORIES),
             assembler(SEGMENT_FEATURES),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", distanceMeasure="euclidean"),
+            _k_means(k, seed),
         ]
     )
 
 
+def _k_means(k: int, seed: int) -> KMeans:
+    return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol="features", predictionCol="cluster", distanceMeasure="euclidean")
+
+
+def payment_shares(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per customer with an id: ``sales``, ``main_method`` and the share of each
+    payment method, a missing one included; with the names of the shares.
+
+    The main method is the most frequent one given, ties by text. There are few
+    methods, so their names are read first and all shares come from one pass."""
+    methods = sorted((r[0] for r in df.select("Payment_Method").distinct().collect()), key=lambda m: (m is None, m or ""))
+    names = [f"share_{i}" for i in range(len(methods))]
+    shares = [F.avg(F.col("Payment_Method").eqNullSafe(F.lit(m)).cast("double")).alias(n) for m, n in zip(methods, names)]
+    grouped = df.where(F.col("Customer_ID").isNotNull()).groupBy(F.col("Customer_ID").cast("bigint").alias("Customer_ID"))
+    given = [(m, F.col(n)) for m, n in zip(methods, names) if m is not None]
+    most = F.array_max(F.array(F.lit(0.0), *[share for _, share in given]))
+    main = F.coalesce(F.lit(None).cast("string"), *[F.when((share == most) & (share > 0), F.lit(m)) for m, share in given])
+    return grouped.agg(F.count(F.lit(1)).alias("sales"), *shares).withColumn("main_method", main), names
+
+
+def fit_payment_segments(shares: DataFrame, names: list[str], k: int = 3, seed: int = 1) -> PipelineModel:
+    """k-means over customers, each counted once, by their payment shares."""
+    with persisted(shares) as rows:
+        return Pipeline(stages=[assembler(names), _k_means(k, seed)]).fit(rows)
+
+
 def fit_segments(df: DataFrame, k: int = 3, seed: int = 1) -> PipelineModel:
     """Fit the segment pipeline on filled transactions; the fitted indexes are
     part of the model, so scoring new rows uses the training numbering."""

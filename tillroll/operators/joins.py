@@ -47,15 +47,17 @@ def attach_predictions(
     """Left-join per-key predictions to full rows.
 
     ``predictions`` must hold one row per key, so every input row comes out
-    exactly once; a row with a null key column gets null predictions. The
-    prediction table is broadcast when small; otherwise both sides shuffle on
-    the key and adaptive execution splits a hot key's partition.
+    exactly once; the job stops at a row whose key has several. A row with a
+    null key column gets null predictions. The table is derived once, in the
+    join itself, and Spark broadcasts it when it turns out small; otherwise
+    adaptive execution splits a hot key's partition.
     """
     keys = list(on)
-    dup = predictions.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError(f"predictions hold more than one row for some key of {keys}")
-    return df.join(broadcast_if_small(predictions), keys, "left")
+    values = F.struct(*[c for c in predictions.columns if c not in keys])
+    found = predictions.groupBy(*keys).agg(F.first(values).alias("_found"), F.count(F.lit(1)).alias("_rows"))
+    several = F.raise_error(F.lit(f"predictions hold more than one row for some key of {keys}"))
+    joined = df.join(found, keys, "left").withColumn("_found", F.when(F.col("_rows") > 1, several).otherwise(F.col("_found")))
+    return joined.select(*keys, *[c for c in df.columns if c not in keys], "_found.*")
 
 
 def decode_labels(

@@ -36,6 +36,16 @@ def spread_stream(stream: DataFrame, batch_view: DataFrame, min_partitions: int
     return stream.repartition(target) if target else stream
 
 
+# Partitions of a small fit input. Forests sample by partition, so a fixed number
+# gives the same model on any cluster; larger inputs keep their own.
+FIT_PARTITIONS = 16
+
+
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """``df`` over at least :data:`FIT_PARTITIONS` partitions."""
+    return spread(df, FIT_PARTITIONS)
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` kept in memory (spilling to disk) while the block runs.

@@ -3,21 +3,21 @@ top product types per customer."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_customer_ref
 from tillroll.ml import recommend as rec
-from tillroll.ml.persist import save_model, save_table
+from tillroll.ml.persist import load_table, save_version
+from tillroll.operators.cleaning import fill_defaults
 from tillroll.operators.joins import broadcast_if_small
+from tillroll.plans.ingest import decode_messages
 from tillroll.plans.reports import store_documents
-from tillroll.plans.training import model_path, training_rows
+from tillroll.plans.training import model_folder, training_rows
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table
+from tillroll.sources.versions import Version, newest_version
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,57 +25,47 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.ratings_table(training_rows(spark, tables_dir))
 
 
-def product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product type of every filled history row (Unknown for missing)."""
-    return training_rows(spark, tables_dir).select("Product_Type")
-
+def message_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rating per message with a customer id, filled like history rows."""
+    return rec.ratings_table(fill_defaults(decode_messages(spark, tables_dir)))
 
-def _dictionary(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """A dictionary kept beside the recommender model: written once (by the
-    first job that needs it) and always read back from there, so every job
-    uses the same numbering."""
-    path = f"{model_path(spark, tables_dir, 'recommender')}/{name}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        try:
-            save_table(build(), path)
-        except AnalysisException:
-            pass  # written meanwhile by another job: read that copy
-        return spark.read.parquet(path)
 
+# Ratings that one block of the fit holds, about; the number of blocks follows
+# the data, not the cluster, so a fit gives the same model anywhere.
+BLOCK_RATINGS = 5_000_000
+FEWEST_BLOCKS = 10
 
-def customers_beside_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dictionary(spark, tables_dir, "customers", lambda: rec.customer_table(ratings(spark, tables_dir)))
 
+def fit_and_save(spark: SparkSession, folder: str, rated: DataFrame, products: DataFrame) -> Version:
+    """Build both dictionaries anew, fit the model and save all three together
+    as the newest version in ``folder``. ``products`` has the product type of every row, also
+    of those without a customer."""
+    customers, items = rec.customer_table(rated).checkpoint(), rec.item_table(products).checkpoint()
+    indexed = rec.index_ratings(rated, customers, items)
+    blocks = max(FEWEST_BLOCKS, rated.count() // BLOCK_RATINGS)
+    model = rec.fit_recommender(indexed, blocks=blocks)
+    return rec.save_recommender(spark, model, customers, items, folder)
 
-def items_beside_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dictionary(spark, tables_dir, "items", lambda: rec.item_table(product_types(spark, tables_dir)))
 
+def recommender(spark: SparkSession, tables_dir: str, refit: bool = False) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """The newest saved model with its customer and item tables (fitted and
+    saved anew with ``refit``, or when none was saved yet)."""
+    folder = model_folder(spark, tables_dir, "recommender")
+    saved = None if refit else newest_version(spark, folder)
+    if saved is None:
+        products = training_rows(spark, tables_dir).select("Product_Type")
+        saved = fit_and_save(spark, folder, ratings(spark, tables_dir), products)
+    return rec.load_recommender(spark, saved)
 
-def _fit_and_save(spark: SparkSession, tables_dir: str, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
-    customers = customers_beside_model(spark, tables_dir)
-    items = items_beside_model(spark, tables_dir)
-    model = rec.fit_recommender(rec.index_ratings(ratings(spark, tables_dir), customers, items))
-    save_model(model, f"{path}/model")
-    return model, customers, items
 
-
-def recommender(spark: SparkSession, tables_dir: str, refit: bool = False) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """The saved model with its customer and item tables (fitted and saved
-    anew with ``refit``, or when none was saved yet)."""
-    path = model_path(spark, tables_dir, "recommender")
-    if not refit:
-        try:
-            return rec.load_recommender(spark, path)
-        except Exception:
-            pass
-    return _fit_and_save(spark, tables_dir, path)
+def _saved_table(spark: SparkSession, tables_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """``table`` written as a new version beside the model and read back."""
+    return load_table(spark, save_version(spark, model_folder(spark, tables_dir, name), **{name: table}), name)
 
 
 def item_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommender's product dictionary, as written beside the model."""
-    return items_beside_model(spark, tables_dir)
+    """The recommender's product dictionary for the history as it is now."""
+    return _saved_table(spark, tables_dir, "items", rec.item_table(training_rows(spark, tables_dir).select("Product_Type")))
 
 
 ITEM_LABEL_TABLE_SQL = (
@@ -85,8 +75,8 @@ ITEM_LABEL_TABLE_SQL = (
 
 
 def customer_index_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommender's customer dictionary, as written beside the model."""
-    return customers_beside_model(spark, tables_dir)
+    """The recommender's customer dictionary for the history as it is now."""
+    return _saved_table(spark, tables_dir, "customers", rec.customer_table(ratings(spark, tables_dir)))
 
 
 CUSTOMER_INDEX_TABLE_SQL = (
@@ -135,9 +125,19 @@ def recommend_for_requests(spark: SparkSession, tables_dir: str, n: int = 5) ->
     return named.join(lists, "user").select("request_id", F.col("rank").cast("int").alias("rank"), "Product_Type", "score")
 
 
-def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The best ``n`` product types of every known customer, written as a table."""
+def recommend_for_customer(spark: SparkSession, tables_dir: str, customer_id: str = "7777", n: int = 5) -> DataFrame:
+    """The best ``n`` product types of one customer, whose id is given as text.
+    Text that names nobody known gives no rows."""
     model, customers, items = recommender(spark, tables_dir)
+    asked = spark.range(1).select(parse_customer_ref(F.lit(customer_id)).alias("Customer_ID"))
+    named = customers.join(asked, "Customer_ID", "left_semi")
+    lists = rec.recommend(model, customers, items, users=named, n=n)
+    return lists.select(F.col("rank").cast("int").alias("rank"), "Product_Type", "score").orderBy("rank")
+
+
+def _all_lists(spark: SparkSession, found: tuple[ALSModel, DataFrame, DataFrame], n: int) -> DataFrame:
+    """The best ``n`` product types of every customer, written as a table."""
+    model, customers, items = found
     lists = rec.recommend(model, customers, items, n=n)
     out = lists.join(customers, "user").select("Customer_ID", F.col("rank").cast("int").alias("rank"), "Product_Type", "score")
     path = fresh_dir(spark, "recommendations")
@@ -145,6 +145,25 @@ def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) ->
     return spark.read.parquet(path)
 
 
+def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The best ``n`` product types of every known customer."""
+    return _all_lists(spark, recommender(spark, tables_dir), n)
+
+
+def refresh_recommender(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Fit the recommender on the history and the messages that arrived since,
+    save it as a new version after that of the history, and recommend from the
+    newest version. It has its own folder: other jobs use the history's model."""
+    folder = model_folder(spark, tables_dir, "refreshed_recommender")
+    if newest_version(spark, folder) is None:
+        rec.save_recommender(spark, *recommender(spark, tables_dir), folder)
+    rated = ratings(spark, tables_dir).unionByName(message_ratings(spark, tables_dir))
+    messages = fill_defaults(decode_messages(spark, tables_dir)).select("Product_Type")
+    products = training_rows(spark, tables_dir).select("Product_Type").unionByName(messages)
+    fit_and_save(spark, folder, rated, products)
+    return _all_lists(spark, rec.load_recommender(spark, newest_version(spark, folder)), n)
+
+
 # Jobs of this module, by name.
 JOBS = (
     "item_label_table",
@@ -154,4 +173,6 @@ JOBS = (
     "predict_ratings",
     "recommend_for_requests",
     "recommend_all_customers",
+    "recommend_for_customer",
+    "refresh_recommender",
 )

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ml import revenue
-from tillroll.ml.persist import load_model, save_model
+from tillroll.ml.persist import load_model, save_version
+from tillroll.operators.cleaning import fill_defaults
+from tillroll.operators.partitioning import persisted
+from tillroll.plans.reports import store_documents
 from tillroll.plans.training import (
     CATCH_UP,
     filled_message_stream,
     filled_store,
     fitted,
+    model_folder,
     training_rows,
 )
 from tillroll.session import fresh_dir
+from tillroll.sources.versions import newest_version
 from tillroll.streaming.runner import run_until_caught_up
 from tillroll.streaming.scoring import score_stream
 
@@ -65,13 +70,13 @@ def score_revenue_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest(spark, tables_dir).transform(filled_store(spark, tables_dir)).select("_id", "prediction")
 
 
-def save_and_reload(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Save the revenue forest to ``path`` (replacing a copy this process saved
-    there), read it back from storage and score the training rows with both:
+def save_and_reload(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Save the revenue forest to ``folder``, replacing any older model there,
+    read it back from storage and score the training rows with both:
     ``prediction_saved`` and ``prediction_reloaded`` side by side."""
     model = forest(spark, tables_dir)
-    save_model(model, path)
-    reloaded = load_model(path, cached=False)
+    save_version(spark, folder, model=model)
+    reloaded = load_model(spark, newest_version(spark, folder), cached=False)
     rows = revenue_rows(spark, tables_dir).select(*FOREST_INPUTS)
     first = model.transform(rows).select(*FOREST_INPUTS, F.col("prediction").alias("prediction_saved"))
     return reloaded.transform(first).select(
@@ -79,6 +84,22 @@ def save_and_reload(spark: SparkSession, tables_dir: str, path: str) -> DataFram
     )
 
 
+def compare_revenue_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three revenue models tested on the stored sales, which they have not
+    seen: one row per model, and the best one saved as such."""
+    rows = revenue_rows(spark, tables_dir)
+    fits = {"elastic_net": revenue.fit_revenue_elastic_net, "forest": revenue.fit_revenue_forest, "linear": revenue.fit_revenue_linear}
+    models = {name: fitted(spark, tables_dir, f"revenue_{name}", lambda: fit(rows)) for name, fit in fits.items()}
+    sales = store_documents(spark, tables_dir).where(F.col("Total_Amount").isNotNull())
+    with persisted(fill_defaults(sales).select(*FOREST_INPUTS, "Income", "Shipping_Method", "Total_Amount")) as tested:
+        found = [(name, *revenue.regression_metrics(model.transform(tested)).select("rows", "rmse", "r2").first()) for name, model in models.items()]
+    scored = [row for row in found if row[2] is not None]
+    best = min(scored, key=lambda row: (row[2], row[0]))[0] if scored else None
+    if best:
+        save_version(spark, model_folder(spark, tables_dir, "revenue_best"), model=models[best])
+    return spark.createDataFrame([(*row, row[0] == best) for row in found], "model string, rows bigint, rmse double, r2 double, best boolean")
+
+
 def score_stream_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every arriving message scored with the saved revenue forest."""
     model = forest(spark, tables_dir)
@@ -101,5 +122,6 @@ JOBS = (
     "train_revenue_linear",
     "train_revenue_elastic_net",
     "score_revenue_forest",
+    "compare_revenue_models",
     "score_stream_revenue",
 )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.ml import segments
 from tillroll.ml.features import SEGMENT_CATEGORIES
-from tillroll.plans.training import fitted, segment_inputs
+from tillroll.plans.training import fitted, history, segment_inputs
 
 
 def segment_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
@@ -42,10 +42,18 @@ def cluster_income_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.cluster_income_profile(clustered(spark, tables_dir))
 
 
+def segment_customers_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three segments of customers by how they pay; the model is saved."""
+    shares, names = segments.payment_shares(history(spark, tables_dir).select("Customer_ID", "Payment_Method"))
+    model = fitted(spark, tables_dir, "payment_segments", lambda: segments.fit_payment_segments(shares, names), refit=True)
+    return segments.assign_segments(model, shares).select("Customer_ID", "sales", "main_method", "cluster")
+
+
 # Jobs of this module, by name.
 JOBS = (
     "train_segments",
     "segment_silhouette",
     "cluster_payment_profile",
     "cluster_income_profile",
+    "segment_customers_by_payment",
 )

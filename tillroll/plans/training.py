@@ -2,9 +2,9 @@
 
 Training rows are every history row, repeats included, with missing model
 inputs filled by :data:`tillroll.operators.cleaning.TRAINING_DEFAULTS`.
-Fitted models are saved under the shared folder, keyed by the input folder;
-jobs that score or evaluate load the saved model and fit it only when none
-was saved yet by this application.
+Fitted models are saved under the shared folder, keyed by the input folder.
+Training jobs fit and save a new version; jobs that score or evaluate load the
+newest one, also from an earlier application, and fit only when there is none.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.ml.features import SEGMENT_CATEGORIES, assembler, category_indexer, vector_columns
-from tillroll.ml.persist import load_or_fit, save_model
+from tillroll.ml.persist import load_model, save_version
 from tillroll.ml.segments import SEGMENT_FEATURES
 from tillroll.operators.cleaning import TRAINING_DEFAULTS, fill_defaults, require
 from tillroll.operators.indexing import category_index_table
 from tillroll.plans.ingest import message_stream
 from tillroll.plans.reports import store_documents
 from tillroll.schema import FIELD_NAMES
-from tillroll.session import dataset_key, work_dir
+from tillroll.session import dataset_key, kept_dir
 from tillroll.sources.tables import read_table
+from tillroll.sources.versions import newest_version
 from tillroll.streaming.ingest import decode_messages
 
 HISTORY = "txn_history"
@@ -40,19 +41,21 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_defaults(history(spark, tables_dir))
 
 
-def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return work_dir(spark, "models", dataset_key(tables_dir), name)
+def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the versions of the model ``name`` of this input are kept."""
+    return kept_dir(spark, "models", dataset_key(tables_dir), name)
 
 
 def fitted(spark: SparkSession, tables_dir: str, name: str, fit: Callable[[], M], refit: bool = False) -> M:
-    """The model ``name`` of this input: fitted and saved anew with
-    ``refit``, else the saved one (fitted and saved if there is none)."""
-    path = model_path(spark, tables_dir, name)
-    if refit:
-        model = fit()
-        save_model(model, path)
-        return model
-    return load_or_fit(path, fit)
+    """The model ``name`` of this input: fitted and saved anew with ``refit``,
+    else the newest saved one (fitted and saved if there is none)."""
+    folder = model_folder(spark, tables_dir, name)
+    saved = None if refit else newest_version(spark, folder)
+    if saved:
+        return load_model(spark, saved)
+    model = fit()
+    save_version(spark, folder, model=model)
+    return model
 
 
 def filled_store(spark: SparkSession, tables_dir: str) -> DataFrame:

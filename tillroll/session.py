@@ -30,6 +30,8 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
+        # Bounds what a Python worker gets at once when texts are long.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         # Streaming state on local disk with incremental checkpoints, so large
         # state does not live on the JVM heap.
@@ -75,13 +77,17 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this application's outputs under the shared root.
 
-    Paths are ``<root>/tillroll/<application id>/<parts...>``; nothing outside
-    this application's folder is ever written or removed.
+    Paths are ``<root>/tillroll/<application id>/<parts...>``.
     """
     app = spark.sparkContext.applicationId
     return "/".join([shared_root(spark), "tillroll", app, *parts])
 
 
+def kept_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared root that later applications find again."""
+    return "/".join([shared_root(spark), "tillroll", *parts])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under :func:`work_dir`, for one run of a job."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
