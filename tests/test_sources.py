@@ -34,12 +34,12 @@ def test_csv_round_trip_keeps_every_value(spark):
     df = odd_history(spark)
     path = os.path.join(tempfile.mkdtemp(), "csv")
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, multi_line=True)
     assert back.schema == df.schema
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     again = os.path.join(tempfile.mkdtemp(), "csv")
     write_csv(back, again)
-    assert read_csv(spark, again).exceptAll(df).count() == 0
+    assert read_csv(spark, again, multi_line=True).exceptAll(df).count() == 0
 
 
 def test_inferred_csv_types(spark, sf0001):
@@ -88,3 +88,25 @@ def test_file_topic_offsets_are_unique_and_dense(spark):
     per = msgs.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
     assert all(r.lo == 0 and r.hi == r.n - 1 for r in per)
     assert sum(r.n for r in per) == df.count()
+
+
+def test_a_large_extract_is_read_by_several_tasks(spark, sf0001):
+    src = spark.read.parquet(os.path.join(sf0001, "txn_history.parquet"))
+    path = os.path.join(tempfile.mkdtemp(), "csv")
+    write_csv(src.coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        back = read_csv(spark, path)
+        assert back.rdd.getNumPartitions() > 1 and back.exceptAll(src).count() == 0 and back.count() == src.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_second_publish_takes_new_positions(spark):
+    df = odd_history(spark).repartition(2)
+    topic = os.path.join(tempfile.mkdtemp(), "topic")
+    publish(df, topic)
+    publish(df, topic)
+    msgs = read_messages(spark, topic, stream=False)
+    assert msgs.count() == 2 * df.count()
+    assert msgs.groupBy("partition", "offset").count().where("count > 1").count() == 0

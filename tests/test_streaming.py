@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def test_restart_lands_every_message_once(spark, sf0001):
         messages.where(cond).write.parquet(os.path.join(topic, f"part{i}"))
         run_until_caught_up(ingest(read_messages(spark, topic, recursiveFileLookup="true"), store, ck))
     stored = spark.read.parquet(store)
-    expected = decode_messages(messages)
+    assert stored.select("_id").distinct().count() == messages.count()
+    stored, expected = stored.drop("_id"), decode_messages(messages)
     assert stored.count() == messages.count()
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
@@ -164,3 +166,45 @@ def test_live_results_before_any_batch(spark):
     assert totals.count() == 0 and totals.columns == ["Date", "Total_Amount"]
     feed = live.read_latest(spark, missing, empty_schema="timestamp timestamp, partition int, offset bigint")
     assert feed.count() == 0
+
+
+def test_a_late_file_with_an_old_date_is_ingested(spark, sf0001):
+    messages = read_table(spark, sf0001, "txn_messages").limit(60)
+    work = tempfile.mkdtemp(prefix="late-")
+    topic, store, ck = (os.path.join(work, p) for p in ("topic", "store", "ck"))
+    halves = messages.randomSplit([0.5, 0.5], seed=3)
+    for i, part in enumerate(halves):
+        folder = os.path.join(topic, f"part{i}")
+        part.coalesce(1).write.parquet(folder)
+        if i:
+            old = time.time() - 30 * 86400
+            for name in os.listdir(folder):
+                os.utime(os.path.join(folder, name), (old, old))
+        run_until_caught_up(ingest(read_messages(spark, topic, recursiveFileLookup="true"), store, ck))
+    assert spark.read.parquet(store).count() == 60
+
+
+def test_live_totals_decode_each_message_once(spark, sf0001, capsys):
+    decoded = decode_messages(read_table(spark, sf0001, "txn_messages"), keep=(), fields=("Date", "Total_Amount"))
+    live.daily_totals(decoded).explain(mode="simple")
+    assert capsys.readouterr().out.lower().count("from_json(") == 1
+
+
+def test_reports_read_the_ingested_store_by_month(spark, sf0001, capsys):
+    from tillroll.operators import reports as ops
+    from tillroll.sources.store import normalise_store
+
+    rows = normalise_store(jobs.combined_store(spark, sf0001))
+    total = read_table(spark, sf0001, "txn_store").count() + read_table(spark, sf0001, "txn_messages").count()
+    assert rows.count() == total and rows.select("_id").distinct().count() == total
+    report = ops.daily_sales(rows, "2024-08-10", "2024-09-20")
+    assert report.count() > 0
+    report.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(sale_month" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["ingest_then_dashboard", "ingest_then_latest_transactions", "build_clean_store"])
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_store_jobs_match_sql(spark, name, tables, request):
+    folder = request.getfixturevalue(tables)
+    assert_same(getattr(jobs, name)(spark, folder), folder, getattr(jobs, name.upper() + "_SQL"))

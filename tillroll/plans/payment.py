@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.ml import payment
 from tillroll.plans.training import CATCH_UP, filled_message_stream, filled_store, fitted, training_rows
 from tillroll.session import fresh_dir
-from tillroll.streaming.runner import run_until_caught_up
+from tillroll.streaming.runner import run_all_until_caught_up
 from tillroll.streaming.scoring import score_stream
 
 PAYMENT_INPUTS = ("Customer_Segment", "Shipping_Method", "Income", "Total_Amount")
@@ -61,8 +61,7 @@ def score_stream_payment_method(spark: SparkSession, tables_dir: str) -> DataFra
         topic=(f"{out}/topic", f"{out}/topic_checkpoint"),
         trigger=CATCH_UP,
     )
-    for q in queries:
-        run_until_caught_up(q)
+    run_all_until_caught_up(queries)
     return spark.read.parquet(f"{out}/store")
 
 

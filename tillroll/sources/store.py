@@ -12,16 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import SALE_MONTH, sale_month
 from tillroll.operators.cleaning import normalise_record
 from tillroll.schema import MISSING_TEXT, TEXT_FIELDS
 
 
-def read_store(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
-    """Scan the stored documents as they are. ``format`` and ``options`` name
-    any batch source (``parquet`` by default, or a document-store connector)."""
-    return spark.read.format(format).options(**options).load(path)
-
-
 def normalise_store(docs: DataFrame, **equals: str) -> DataFrame:
     """Stored documents in the typed form every report reads: whole-number ids
     as ``bigint``, NaN and ``"NaN"`` markers as null, ``Total_Amount`` parsed to
@@ -37,7 +32,9 @@ def normalise_store(docs: DataFrame, **equals: str) -> DataFrame:
         if field not in TEXT_FIELDS or value == MISSING_TEXT:
             raise ValueError(f"cannot match {field} = {value!r} on stored text")
         docs = docs.where(F.col(field) == F.lit(value))
-    return normalise_record(docs, keep=("_id",), with_sale_day=True)
+    # The month that the store's folders are laid out by lets range reports skip folders.
+    keep = ("_id", SALE_MONTH) if SALE_MONTH in docs.columns else ("_id",)
+    return normalise_record(docs, keep=keep, with_sale_day=True)
 
 
 # A store folder holds the documents it started with and the rows the ingest
@@ -47,8 +44,10 @@ DOCUMENTS, STREAM = "documents", "stream"
 
 
 def seed_store(docs: DataFrame, path: str) -> None:
-    """Start a store at ``path`` with normalised documents (written once)."""
-    docs.write.mode("error").parquet(f"{path}/{DOCUMENTS}")
+    """Start a store at ``path`` with normalised documents (written once), laid
+    out by sale month."""
+    by_month = docs.withColumn(SALE_MONTH, sale_month("sale_day"))
+    by_month.write.mode("error").partitionBy(SALE_MONTH).parquet(f"{path}/{DOCUMENTS}")
 
 
 def stream_part(path: str) -> str:
@@ -62,6 +61,8 @@ def read_store_parts(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.parquet(f"{path}/{DOCUMENTS}")
     try:
         appended = spark.read.parquet(stream_part(path))
-    except AnalysisException:
-        return docs
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return docs  # nothing has been appended yet
     return docs.unionByName(appended, allowMissingColumns=True)

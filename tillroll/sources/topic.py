@@ -8,6 +8,7 @@ columns (the offline stand-in used in tests and replays).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,10 @@ from tillroll.schema import FIELD_NAMES
 
 DEFAULT_TOPIC = "retail_txn"
 
+# A file stream skips files this much older than the newest one it has seen. A
+# file can arrive late with an old date, so none is ever too old.
+ANY_AGE = "36500d"
+
 
 def topic_schema() -> T.StructType:
     """Columns of a topic source, as Spark's Kafka source gives them."""
@@ -52,8 +57,9 @@ def read_messages(
             opts.setdefault("endingOffsets", "latest")
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load()
-    reader = spark.readStream if stream else spark.read
-    return reader.format(format).schema(topic_schema()).options(**options).load(path)
+    if stream:
+        return spark.readStream.format(format).schema(topic_schema()).options(**{"maxFileAge": ANY_AGE, **options}).load(path)
+    return spark.read.format(format).schema(topic_schema()).options(**options).load(path)
 
 
 def to_messages(df: DataFrame, topic: str = DEFAULT_TOPIC, fields: tuple[str, ...] = FIELD_NAMES) -> DataFrame:
@@ -66,6 +72,17 @@ def to_messages(df: DataFrame, topic: str = DEFAULT_TOPIC, fields: tuple[str, ..
     )
 
 
+def _unused_partition(spark: SparkSession, path: str, format: str) -> int:
+    """The first partition number that the topic folder has no messages of."""
+    try:
+        last = spark.read.format(format).schema(topic_schema()).load(path).agg(F.max("partition")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return 0 if last is None else last + 1
+
+
 def publish(
     df: DataFrame,
     path: str | None = None,
@@ -78,20 +95,22 @@ def publish(
 
     With ``format="kafka"`` the broker assigns partitions and offsets. With a
     file format the messages are appended to the ``path`` folder in the topic
-    columns: each write task acts as one partition, numbering its messages
-    upwards, and the publish time is the timestamp.
+    columns: each write task acts as one new partition, numbering its messages
+    upwards, and the publish time is the timestamp. One publisher at a time
+    writes to a folder.
     """
     messages = to_messages(df, topic, fields)
     if format == "kafka":
         messages.write.format("kafka").options(**options).save()
         return
+    first = _unused_partition(df.sparkSession, path, format)
     position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     (
         messages.select(
             "key",
             "value",
             "topic",
-            F.spark_partition_id().alias("partition"),
+            (F.spark_partition_id() + first).alias("partition"),
             position.alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )

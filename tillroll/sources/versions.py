@@ -36,14 +36,16 @@ def mark_complete(spark: SparkSession, version: Version) -> None:
     files.create(place, True).close()
 
 
-def newest_version(spark: SparkSession, folder: str) -> Version | None:
-    """The complete version with the highest number, or None."""
+def newest_version(spark: SparkSession, folder: str, below: int | None = None) -> Version | None:
+    """The complete version with the highest number (``below`` a given one), or
+    None. Reads names only, no older version's files."""
     files, root = _files(spark, folder)
     if not files.exists(root):
         return None
     found = sorted((s.getPath().getName() for s in files.listStatus(root) if s.isDirectory()), reverse=True)
     for name in found:
-        path = f"{folder.rstrip('/')}/{name}"
-        if name.partition("-")[0].isdigit() and files.exists(_files(spark, f"{path}/{MARKER}")[1]):
-            return Version(int(name.partition("-")[0]), path)
+        version = Version(int(name[:12]) if name[:12].isdigit() else -1, f"{folder.rstrip('/')}/{name}")
+        if version.number >= 0 and (below is None or version.number < below):
+            if files.exists(_files(spark, f"{version.path}/{MARKER}")[1]):
+                return version
     return None

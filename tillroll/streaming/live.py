@@ -1,43 +1,40 @@
 """Live reports kept up to date on the stream.
 
-Both write through ``foreachBatch`` into ``<path>/epoch=<batch id>`` folders,
-overwriting the folder of the batch they run for; a batch replayed after a
-failure therefore replaces its own output. Each folder holds the whole
-current result, so readers take the latest one. The state they keep is
-bounded: one running total per calendar day, and the latest ``n`` feed rows.
+Both write through ``foreachBatch``: each batch writes the whole current result
+as a new version numbered by the batch (see :mod:`tillroll.sources.versions`).
+Readers open the newest version only, and a batch replayed after a failure
+writes the same result again. The state they keep is bounded: one running total
+per calendar day, and the latest ``n`` feed rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.parsing import money, parse_sale_day
+from tillroll.functions.parsing import money_sum, parse_sale_day
 from tillroll.schema import FEED_FIELDS
+from tillroll.sources.versions import mark_complete, new_version, newest_version
 from tillroll.streaming.runner import with_trigger
 
-EPOCH = "epoch"
+ROWS = "rows"
 
 
-def _epoch_dir(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{EPOCH}={batch_id}"
+def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    version = new_version(path, batch_id)
+    rows.write.parquet(f"{version.path}/{ROWS}")
+    mark_complete(rows.sparkSession, version)
 
 
 def daily_totals(decoded: DataFrame) -> DataFrame:
     """Running sales per sale day of a decoded stream.
 
     No watermark: a message whose sale day is long past still updates its day,
-    and the state is one exact decimal total per calendar day present.
+    and the state is one exact total per calendar day present.
     """
-    days = decoded.select(parse_sale_day("Date").alias("Date"), money("Total_Amount").alias("_amount"))
-    return (
-        days.where(F.col("Date").isNotNull())
-        .groupBy("Date")
-        .agg(F.sum("_amount").alias("_total"))
-        .select("Date", F.coalesce(F.col("_total").cast("double"), F.lit(0.0)).alias("Total_Amount"))
-    )
+    days = decoded.select(parse_sale_day("Date").alias("Date"), "Total_Amount")
+    return days.where(F.col("Date").isNotNull()).groupBy("Date").agg(money_sum("Total_Amount").alias("Total_Amount"))
 
 
 def write_daily_totals(
@@ -45,10 +42,10 @@ def write_daily_totals(
 ) -> StreamingQuery:
     """Keep :func:`daily_totals` in ``path``: each batch writes the whole
     table of days (complete mode; one row per calendar day present, a bounded
-    size) under its own epoch folder, so a reader needs only the latest one."""
+    size) as its own version, so a reader needs only the latest one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(_epoch_dir(path, batch_id))
+        _write_version(batch.coalesce(1), path, batch_id)
 
     writer = (
         daily_totals(decoded)
@@ -59,22 +56,20 @@ def write_daily_totals(
     return with_trigger(writer, trigger).start()
 
 
-def _latest_epoch(spark: SparkSession, path: str, empty_schema: str | None = None) -> DataFrame:
-    try:
-        written = spark.read.parquet(path)
-    except AnalysisException:
-        if empty_schema is None:
-            raise
-        # No batch has run yet (nothing arrived): an empty result.
-        return spark.createDataFrame([], empty_schema)
-    last = written.agg(F.max(EPOCH)).first()[0]
-    return written.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
+def _newest(spark: SparkSession, path: str, empty_schema: str | None = None) -> DataFrame:
+    version = newest_version(spark, path)
+    if version:
+        return spark.read.parquet(f"{version.path}/{ROWS}")
+    if empty_schema is None:
+        raise FileNotFoundError(f"no batch has been written to {path}")
+    # No batch has run yet (nothing arrived): an empty result.
+    return spark.createDataFrame([], empty_schema)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current daily totals (the latest batch's table), day ascending;
     empty when no batch has run yet."""
-    return _latest_epoch(spark, path, "Date date, Total_Amount double").orderBy("Date")
+    return _newest(spark, path, "Date date, Total_Amount double").orderBy("Date")
 
 
 def write_latest(
@@ -90,7 +85,7 @@ def write_latest(
 
     Each batch takes its own top ``n`` (a per-task top-k, no full sort), merges
     it with the previous batch's ``n`` rows and writes the merged ``n`` rows
-    under its epoch folder; the state carried between batches is ``n`` rows.
+    as its version; the state carried between batches is ``n`` rows.
     """
     keep = list(order_by) + list(cols)
     ordering = [F.desc(c) for c in order_by]
@@ -98,12 +93,11 @@ def write_latest(
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         top = batch.select(*keep).orderBy(*ordering).limit(n)
-        if batch_id > 0:
-            # Every batch writes its folder, so the previous one holds the
-            # feed as of the last committed batch: at most n rows.
-            before = session.read.parquet(_epoch_dir(path, batch_id - 1)).select(*keep)
-            top = top.unionByName(before)
-        top.orderBy(*ordering).limit(n).write.mode("overwrite").parquet(_epoch_dir(path, batch_id))
+        before = newest_version(session, path, below=batch_id)
+        if before:
+            # The feed as of the last batch: at most n rows.
+            top = top.unionByName(session.read.parquet(f"{before.path}/{ROWS}").select(*keep))
+        _write_version(top.orderBy(*ordering).limit(n), path, batch_id)
 
     writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, trigger).start()
@@ -118,4 +112,4 @@ def read_latest(
 ) -> DataFrame:
     """The current feed: the rows of the latest batch, newest first. With
     ``empty_schema``, an empty feed of that schema when no batch has run."""
-    return _latest_epoch(spark, path, empty_schema).orderBy(*[F.desc(c) for c in order_by]).limit(n)
+    return _newest(spark, path, empty_schema).orderBy(*[F.desc(c) for c in order_by]).limit(n)

@@ -24,6 +24,16 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_all_until_caught_up(queries: list[StreamingQuery]) -> None:
+    """:func:`run_until_caught_up` for several queries; if one fails, all stop."""
+    try:
+        for query in queries:
+            run_until_caught_up(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_to_files(
     stream: DataFrame,
     path: str,
