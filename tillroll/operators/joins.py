@@ -30,12 +30,13 @@ def broadcast_if_small(
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows and
     about ``max_bytes`` of values (text and binary by their actual length).
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even on a
-    large table; a larger table is returned unmarked and joined by a shuffle
-    (with adaptive execution splitting skewed partitions).
+    Every task measures its own rows, so the check moves none; give it a saved
+    table rather than one that is costly to derive. A larger table is returned
+    unmarked and joined by a shuffle (with adaptive execution splitting skewed
+    partitions).
     """
     size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
-    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
     if rows <= max_rows and (total or 0) <= max_bytes:
         return F.broadcast(df)
     return df
