@@ -1,10 +1,11 @@
 """Byte-level BPE over a corpus, with each distinct word encoded once.
 
-Texts are gathered into blocks, and each block names its distinct words. The
-words of all blocks are shuffled, so that each is encoded by one task however
-many blocks hold it, and its ids are joined back to those blocks. There each
-text is put together again, word by word in its order. Frequent words cost one
-row per block, not one per occurrence, and a block bounds what a task holds.
+Texts are gathered into blocks, and each block names its distinct words in
+lists dealt by hash. The lists are shuffled, so that a word is encoded by one
+task however many blocks hold it, and its ids are joined back to those blocks.
+There each text is put together again, word by word in its order. A frequent
+word is sent once per block, not once per occurrence, and a block bounds what a
+task holds.
 
 Words are cut before single spaces that a visible character follows. The
 vocabulary's split pattern always cuts there too, so the ids are those of the
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tokens import encode, token_bytes
+from tillroll.llm.tokens import encode_word, token_bytes
 
 # UTF-8 bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 40 << 20
+LISTS_PER_PARTITION = 4
+# Encoded words that a task remembers; beyond that it starts anew.
+REMEMBERED = 500_000
 
 CUT = re.compile(r" (?=\S)")
 WIDE_GAP = re.compile(r" \s")
@@ -54,24 +59,42 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         yield number, pa.Table.from_batches(held)
 
 
+def _compressed(rows: pa.Table | pa.RecordBatch) -> bytes:
+    """Rows as one value, since the shuffle's own compression is weaker."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _rows(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value).read_all()
+
+
 def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's documents as one compressed value."""
     for number, docs in _blocks(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_table(docs)
-        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([sink.getvalue().to_pybytes()])], ["block", "docs"])
+        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([_compressed(docs)], pa.binary())], ["block", "docs"])
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words, with the space that each follows."""
-    for number, docs in _blocks(batches):
-        words: set[str] = set()
-        for text in docs.column("text"):
-            first, *others = cut_words(text.as_py() or "")
-            words.add(first)
-            words.update([" " + w for w in set(others)])
-        yield pa.RecordBatch.from_arrays([pa.array([number] * len(words), pa.int64()), pa.array(list(words), pa.string())], ["block", "word"])
+def _distinct_words(docs: pa.Table) -> list[str]:
+    """A block's words in order, each with the space that it follows."""
+    firsts: set[str] = set()
+    others: set[str] = set()
+    for text in docs.column("text"):
+        first, *rest = cut_words(text.as_py() or "")
+        firsts.add(first)
+        others.update(rest)
+    return sorted(firsts.union([" " + word for word in others]))
+
+
+def _word_lists(docs: pa.Table, lists: int) -> list[list[str]]:
+    """A block's distinct words, dealt by hash; equal words of all blocks are in
+    lists of the same number."""
+    dealt: list[list[str]] = [[] for _ in range(lists)]
+    for word in _distinct_words(docs):
+        dealt[crc32(word.encode("utf-8")) % lists].append(word)
+    return dealt
 
 
 def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,20 +107,33 @@ def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
     checkpoint does; otherwise the job stops at a word without ids.
     """
 
+    # Each list number is one unit of work, so there are some for every task.
+    lists = LISTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def name_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, docs in _blocks(batches):
+            words = [_compressed(pa.table({"word": pa.array(found, pa.string())})) for found in _word_lists(docs, lists)]
+            yield pa.RecordBatch.from_arrays([pa.array([block] * lists, pa.int64()), pa.array(range(lists), pa.int32()), pa.array(words, pa.binary())], ["block", "list", "words"])
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = None, b""
+        known: dict[str, bytes] = {}
         for batch in batches:
-            found = []
-            for word in batch.column(1).to_pylist():
-                if word != last:
-                    last, ids = word, encode(word, ranks)
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["block", "word", "ids"])
-
-    def assemble(packed: pa.Table, words: pa.Table) -> pa.Table:
-        ids = dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist()))
+            answers = []
+            for value in batch.column(2):
+                words = _rows(value.as_py()).column("word").to_pylist()
+                if len(known) > REMEMBERED:
+                    known.clear()
+                known.update((word, encode_word(word, ranks)) for word in words if word not in known)
+                answers.append(_compressed(pa.table({"ids": pa.array(map(known.__getitem__, words), pa.binary())})))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(answers, pa.binary())], ["block", "list", "answers"])
+
+    def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _rows(packed.column("docs")[0].as_py())
+        words = _word_lists(docs, lists)
+        ids: dict[str, bytes] = {}
+        for number, answer in zip(answers.column("list").to_pylist(), answers.column("answers")):
+            ids.update(zip(words[number], _rows(answer.as_py()).column("ids").to_pylist(), strict=True))
         after_space = {word[1:]: found for word, found in ids.items() if word.startswith(" ")}
-        docs = pa.ipc.open_stream(packed.column("docs")[0].as_buffer()).read_all()
         tokens = []
         for text in docs.column("text"):
             first, *others = cut_words(text.as_py() or "")
@@ -107,8 +143,8 @@ def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     packed = rows.mapInArrow(_packed_blocks, "block long, docs binary")
-    words = rows.mapInArrow(_block_words, "block long, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, word string, ids binary")
+    words = rows.mapInArrow(name_words, "block long, list int, words binary")
+    encoded = words.repartition("list").sortWithinPartitions("list").mapInArrow(encode_words, "block long, list int, answers binary")
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {kind}, tokens binary")
 
 

@@ -69,7 +69,8 @@ def hilbert_shards(
     first range of their column. Equal cells are ordered by ``id_col``, so a
     value that a third of the rows share is spread over several shards; rows
     that repeat an id keep any order among themselves. An empty table gives an
-    empty result.
+    empty result. Written with ``partitionBy("shard")``, each folder's Parquet
+    statistics then cover a small part of every dimension.
     """
     if bits * len(dimensions) > MAX_GRID_BITS:
         raise ValueError(f"a grid of {len(dimensions)} columns at {bits} bits has more than 2**{MAX_GRID_BITS} cells")

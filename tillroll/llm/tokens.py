@@ -7,6 +7,7 @@ no access to the file. Ids are packed as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+from array import array
 from base64 import b64decode
 from functools import lru_cache
 
@@ -51,3 +52,11 @@ def encode(text: str | None, ranks: bytes) -> bytes:
         # The encoder's own splitting gives up on a million spaces in a row.
         pieces = (piece.encode("utf-8") for piece in regex.findall(PATTERN, text))
         return b"".join(pack_ids(bpe._encode_single_piece(piece)) for piece in pieces)
+
+
+def encode_word(word: str, ranks: bytes) -> bytes:
+    """:func:`encode` for a short text; letters after one space or none are a
+    single match of the pattern and need no splitting."""
+    if word.removeprefix(" ").isalpha():
+        return array("I", encoder(ranks)._encode_single_piece(word.encode("utf-8"))).tobytes()
+    return encode(word, ranks)
