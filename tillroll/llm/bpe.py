@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tillroll.llm.tokens import encode_word, token_bytes
 
 # UTF-8 bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 40 << 20
+BLOCK_BYTES = 16 << 20
 LISTS_PER_PARTITION = 4
 # Encoded words that a task remembers; beyond that it starts anew.
 REMEMBERED = 500_000
@@ -62,7 +62,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
 def _compressed(rows: pa.Table | pa.RecordBatch) -> bytes:
     """Rows as one value, since the shuffle's own compression is weaker."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write(rows)
     return sink.getvalue().to_pybytes()
@@ -78,14 +78,14 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _distinct_words(docs: pa.Table) -> list[str]:
-    """A block's words in order, each with the space that it follows."""
-    firsts: set[str] = set()
-    others: set[str] = set()
+    """A block's words as they first occur, each with the space that it follows."""
+    firsts: dict[str, None] = {}
+    others: dict[str, None] = {}
     for text in docs.column("text"):
         first, *rest = cut_words(text.as_py() or "")
-        firsts.add(first)
-        others.update(rest)
-    return sorted(firsts.union([" " + word for word in others]))
+        firsts[first] = None
+        others.update(dict.fromkeys(rest))
+    return list(dict.fromkeys([*firsts, *(" " + word for word in others)]))
 
 
 def _word_lists(docs: pa.Table, lists: int) -> list[list[str]]:
