@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -46,6 +46,21 @@ def test_exact_leaves_one_row_of_each_text(make_docs, odd_rows):
     assert exact.drop_duplicates(make_docs([])).count() == 0
 
 
+def test_rows_without_an_own_id_stay_unless_their_text_is_a_copy(make_docs):
+    rng = random.Random(7)
+    a, b, c, d, e, f = (sentence(rng, 60) for _ in range(6))
+    sets = {
+        "one is a copy": ([(1, a), (None, a), (None, b), (None, c), (None, c)], [(1, a), (None, b), (None, c)]),
+        "none is a copy": ([(None, a), (None, b), (None, c)], [(None, a), (None, b), (None, c)]),
+        "missing texts": ([(None, None), (None, ""), (None, a)], [(None, None), (None, a)]),
+        "shared ids": ([(5, d), (5, e), (3, d), (5, f), (5, f)], [(3, d), (5, e), (5, f)]),
+    }
+    for name, (rows, expected) in sets.items():
+        for drop in (exact.drop_duplicates, simhash.drop_near_duplicates):
+            kept = [(r.doc_id, r.text) for r in drop(make_docs(rows)).collect()]
+            assert Counter(kept) == Counter(expected), (name, drop.__name__)
+
+
 def plain_fingerprint(text, size=3):
     words = [w for w in SPACE.split((text or "").translate({c: c + 32 for c in range(65, 91)})) if w]
     if not words:
@@ -163,6 +178,14 @@ def test_repeated_passages_are_cut_from_later_documents(make_docs):
             assert after[number] == text
 
 
+def test_passages_are_cut_only_from_the_text_that_holds_them(make_docs):
+    rng = random.Random(13)
+    passage, other = sentence(rng, 60), sentence(rng, 200)
+    rows = [(1, passage), (2, f"{sentence(rng, 20)} {passage}"), (2, other)]
+    after = [r.text for r in chunks.drop_repeated_passages(make_docs(rows)).collect()]
+    assert len(after) == 3 and other in after and sum(passage in text for text in after) == 1
+
+
 def test_chunks_resist_insertions():
     rng = random.Random(2)
     text = sentence(rng, 3000).encode()

@@ -64,8 +64,9 @@ def beginnings(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every chunk of every text: ``(id, start, stop, high, low)``, the last two
-    its 128-bit digest. Positions count UTF-8 bytes."""
+    """Every chunk of every text: ``(id, mark, start, stop, high, low)``, the last
+    two its 128-bit digest. Positions count UTF-8 bytes. ``mark`` is the whole
+    text's hash, which tells rows apart that share an id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,32 +81,25 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                 stops.append(end)
             if digests:
                 halves = np.frombuffer(b"".join(digests), ">i8").reshape(-1, 2).astype(np.int64)
+                holders = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(np.concatenate(rows))),
+                        batch.column(0).take(holders),
+                        batch.column(2).take(holders),
                         pa.array(np.concatenate(starts).astype(np.int32)),
                         pa.array(np.concatenate(stops).astype(np.int32)),
                         pa.array(halves[:, 0]),
                         pa.array(halves[:, 1]),
                     ],
-                    ["id", "start", "stop", "high", "low"],
+                    ["id", "mark", "start", "stop", "high", "low"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, start int, stop int, high long, low long")
+    return docs.select(id_col, text_col, F.xxhash64(text_col).alias("mark")).mapInArrow(cut, f"id {kind}, mark long, start int, stop int, high long, low long")
 
 
-def repeated_passages(
-    docs: DataFrame, shortest: int = SHORTEST, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(id, start, stop, first_ids)`` of every stretch of at least
-    ``shortest`` bytes that an earlier document holds too.
-
-    Earlier means a smaller id; ``first_ids`` are the documents that keep the
-    stretch's chunks. Repeats within one document do not count, nor do rows
-    without an id. Missing and empty texts have no passages. Rows that repeat an
-    id count as one document.
-    """
+def _passages(docs: DataFrame, shortest: int, id_col: str, text_col: str) -> DataFrame:
+    """Repeated passages with the ``mark`` of the text that holds them."""
     found = chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     shared = (
         found.groupBy("high", "low")
@@ -114,20 +108,34 @@ def repeated_passages(
         .drop("last_id")
     )
     again = found.join(shared, ["high", "low"]).where("id > first_id")
-    by_place = Window.partitionBy("id").orderBy("start")
+    by_place = Window.partitionBy("id", "mark").orderBy("start")
     reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     run = F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
     return (
         again.withColumn("apart", apart)
         .withColumn("run", run)
-        .groupBy("id", "run")
+        .groupBy("id", "mark", "run")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.array_sort(F.collect_set("first_id")).alias("first_ids"))
         .where(F.col("stop") - F.col("start") >= shortest)
         .drop("run")
     )
 
 
+def repeated_passages(
+    docs: DataFrame, shortest: int = SHORTEST, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(id, start, stop, first_ids)`` of every stretch of at least
+    ``shortest`` bytes that an earlier document holds too.
+
+    Earlier means a smaller id; ``first_ids`` are the documents that keep the
+    stretch's chunks. Repeats within one document do not count, nor do rows
+    without an id. Missing and empty texts have no passages. Rows that share an
+    id do not count as repeats of each other.
+    """
+    return _passages(docs, shortest, id_col, text_col).drop("mark")
+
+
 @F.arrow_udf(T.StringType())
 def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the given stretches of their UTF-8 bytes."""
@@ -146,10 +154,11 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text_col``, all rows and other
     columns as they are. The first document that holds a passage keeps it."""
-    passages = repeated_passages(docs, shortest, id_col, text_col)
-    cuts = passages.groupBy(F.col("id").alias("cut_id")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
+    passages = _passages(docs, shortest, id_col, text_col)
+    cuts = passages.groupBy(F.col("id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
     spans = broadcast_if_small(written(cuts, "repeated-passages"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = rows.join(spans, F.col(f"row.`{id_col}`") == F.col("cut_id"), "left")
+    holder = (F.col(f"row.`{id_col}`") == F.col("cut_id")) & (F.xxhash64(f"row.`{text_col}`") == F.col("cut_mark"))
+    joined = rows.join(spans, holder, "left")
     text = F.when(F.col("cuts").isNull(), F.col(f"row.`{text_col}`")).otherwise(without(F.col(f"row.`{text_col}`"), F.col("cuts")))
     return joined.select(*[(text if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

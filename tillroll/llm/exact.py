@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import written
+from tillroll.llm.tables import keep_first, row_key, written
 from tillroll.operators.joins import broadcast_if_small
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -74,14 +74,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The documents that stay, with all their columns.
 
     Rows that repeat both id and text count as one document and leave one row.
+    Rows without an id, or with a shared one, are told apart by their texts.
     """
-    groups = written(duplicate_groups(docs, id_col, text_col), "exact-members")
-    same = F.col("id").eqNullSafe(F.col("keep_id"))
-    dropped = groups.where(~same).select(F.col("id").alias("dropped_id")).distinct()
-    kept = docs.join(broadcast_if_small(dropped), docs[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
-    repeated = groups.where(same).groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated_id"))
-    if repeated.isEmpty():
-        return kept
-    again = docs[id_col].eqNullSafe(F.col("repeated_id"))
-    once = kept.join(broadcast_if_small(repeated), again, "left_semi").dropDuplicates([id_col])
-    return kept.join(broadcast_if_small(repeated), again, "left_anti").unionByName(once)
+    keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    groups = duplicate_groups(keyed, "key", "text").select(F.col("id").alias("key"), F.col("keep_id").alias("keep"))
+    return keep_first(docs, written(groups, "exact-members"), id_col, text_col)

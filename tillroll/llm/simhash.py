@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.tables import written
+from tillroll.llm.tables import keep_first, row_key, written
 from tillroll.operators.joins import broadcast_if_small
 
 SEED = 42
@@ -164,8 +164,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group, that with the smallest id, with all its
-    columns. Rows that share an id count as one document."""
-    groups = near_duplicate_groups(docs, shingle, id_col, text_col)
-    dropped = groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("dropped_id")).distinct()
-    found = broadcast_if_small(written(dropped, "simhash-dropped"))
-    return docs.join(found, docs[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
+    columns. Rows that repeat both id and text count as one document; rows
+    without an id, or with a shared one, are told apart by their texts."""
+    keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(keyed, shingle, "key", "text").select(F.col("id").alias("key"), F.col("component_id").alias("keep"))
+    return keep_first(docs, written(groups, "simhash-members"), id_col, text_col)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.session import fresh_dir
 
 
@@ -19,6 +20,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(row_id: Column, text: Column) -> Column:
+    """What tells documents apart when ids are missing or shared: the id and the
+    text's digest. Keys order by id, missing ones last."""
+    return F.struct(row_id.isNull().alias("missing"), row_id.alias("id"), F.unhex(F.sha2(text, 256)).alias("mark"))
+
+
+def keep_first(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose key is the one that their group keeps.
+
+    ``groups`` is a saved table ``(key, keep)`` with a line for every row, both
+    made by ``row_key``. Rows that repeat a key leave one row.
+    """
+    key = row_key(docs[id_col], docs[text_col])
+    dropped = groups.where("key <> keep").select(F.col("key").alias("dropped_key")).distinct()
+    kept = docs.join(broadcast_if_small(dropped), key == F.col("dropped_key"), "left_anti")
+    repeated = groups.where("key = keep").groupBy("key").count().where("count > 1").select(F.col("key").alias("repeated_key"))
+    if repeated.isEmpty():
+        return kept
+    again = key == F.col("repeated_key")
+    once = kept.join(broadcast_if_small(repeated), again, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(broadcast_if_small(repeated), again, "left_anti").unionByName(once)
+
+
 def partition_offsets(sizes: DataFrame, part: str, size: str) -> DataFrame:
     """For per-partition totals, the sum over all earlier partitions.
 

@@ -17,10 +17,12 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 _FIXED_WIDTH = {"byte": 1, "short": 2, "int": 4, "float": 4, "date": 4, "boolean": 1}
 
 
-def _value_bytes(field: T.StructField) -> Column:
-    kind = field.dataType.simpleString()
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+def _value_bytes(value: Column, data_type: T.DataType) -> Column:
+    kind = data_type.simpleString()
+    if isinstance(data_type, T.StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in data_type.fields), F.lit(0))
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
     return F.lit(_FIXED_WIDTH.get(kind, 8 if kind in ("bigint", "double", "timestamp") else 16))
 
 
@@ -35,7 +37,7 @@ def broadcast_if_small(
     unmarked and joined by a shuffle (with adaptive execution splitting skewed
     partitions).
     """
-    size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+    size = sum((_value_bytes(F.col(f.name), f.dataType) for f in df.schema.fields), F.lit(0))
     rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
     if rows <= max_rows and (total or 0) <= max_bytes:
         return F.broadcast(df)
