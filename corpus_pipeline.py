@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds too."""
+    """Cut passages that an earlier document, or the same one further up, holds too."""
     return chunks.drop_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 

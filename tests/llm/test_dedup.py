@@ -178,6 +178,16 @@ def test_repeated_passages_are_cut_from_later_documents(make_docs):
             assert after[number] == text
 
 
+def test_passages_repeated_within_one_document_are_cut(make_docs):
+    rng = random.Random(17)
+    passage, parts = sentence(rng, 60), [sentence(rng, 20) for _ in range(4)]
+    text = f" {passage} ".join(parts)
+    docs = make_docs([(1, text), (2, sentence(rng, 100))])
+    assert {(r.id, *r.first_ids) for r in chunks.repeated_passages(docs).collect()} == {(1, 1)}
+    after = {r.doc_id: r.text for r in chunks.drop_repeated_passages(docs).collect()}[1]
+    assert after.count(passage) == 1 and after.startswith(f"{parts[0]} {passage} ") and all(part in after for part in parts)
+
+
 def test_passages_are_cut_only_from_the_text_that_holds_them(make_docs):
     rng = random.Random(13)
     passage, other = sentence(rng, 60), sentence(rng, 200)

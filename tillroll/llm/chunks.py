@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across or within documents, found by content-defined chunks.
 
 A gear hash rolls over the UTF-8 bytes and depends on the last 32 of them only.
 A chunk begins where this hash is the smallest among 64 neighbouring places, so
 every 64 bytes hold a beginning, and text inserted further up moves no
 beginning below it. Equal passages therefore fall into equal chunks, but for
-their edges, and chunks are compared by digest. The first document that holds a
-chunk keeps it; later ones lose it where enough such chunks follow each other.
+their edges, and chunks are compared by digest. The first place in the first
+document that holds a chunk keeps it; later places lose it where enough such
+chunks follow each other.
 """
 
 from __future__ import annotations
@@ -64,18 +65,22 @@ def beginnings(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every chunk of every text: ``(id, mark, start, stop, high, low)``, the last
-    two its 128-bit digest. Positions count UTF-8 bytes. ``mark`` is the whole
-    text's hash, which tells rows apart that share an id."""
+    """Every chunk of every text: ``(id, mark, again, start, stop, high, low)``,
+    the last two its 128-bit digest. Positions count UTF-8 bytes. ``mark`` is the
+    whole text's hash, which tells rows apart that share an id, and ``again``
+    says that the text holds the same chunk further up."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, stops, digests = [], [], [], []
+            rows, starts, stops, digests, repeats = [], [], [], [], []
             for row, text in enumerate(batch.column(1).cast(pa.binary())):
                 data = text.as_py() or b""
                 begin = beginnings(np.frombuffer(data, np.uint8))
                 end = np.append(begin[1:], len(data)) if len(begin) else begin
-                digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
+                own = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
+                places = {}
+                repeats += [places.setdefault(digest, i) < i for i, digest in enumerate(own)]
+                digests += own
                 rows.append(np.full(len(begin), row))
                 starts.append(begin)
                 stops.append(end)
@@ -86,16 +91,17 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
                     [
                         batch.column(0).take(holders),
                         batch.column(2).take(holders),
+                        pa.array(repeats, pa.bool_()),
                         pa.array(np.concatenate(starts).astype(np.int32)),
                         pa.array(np.concatenate(stops).astype(np.int32)),
                         pa.array(halves[:, 0]),
                         pa.array(halves[:, 1]),
                     ],
-                    ["id", "mark", "start", "stop", "high", "low"],
+                    ["id", "mark", "again", "start", "stop", "high", "low"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col, F.xxhash64(text_col).alias("mark")).mapInArrow(cut, f"id {kind}, mark long, start int, stop int, high long, low long")
+    return docs.select(id_col, text_col, F.xxhash64(text_col).alias("mark")).mapInArrow(cut, f"id {kind}, mark long, again boolean, start int, stop int, high long, low long")
 
 
 def _passages(docs: DataFrame, shortest: int, id_col: str, text_col: str) -> DataFrame:
@@ -103,11 +109,11 @@ def _passages(docs: DataFrame, shortest: int, id_col: str, text_col: str) -> Dat
     found = chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     shared = (
         found.groupBy("high", "low")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("again").alias("within"))
+        .where("first_id < last_id OR within")
+        .select("high", "low", "first_id")
     )
-    again = found.join(shared, ["high", "low"]).where("id > first_id")
+    again = found.join(shared, ["high", "low"]).where("id > first_id OR again")
     by_place = Window.partitionBy("id", "mark").orderBy("start")
     reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
@@ -126,11 +132,11 @@ def repeated_passages(
     docs: DataFrame, shortest: int = SHORTEST, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(id, start, stop, first_ids)`` of every stretch of at least
-    ``shortest`` bytes that an earlier document holds too.
+    ``shortest`` bytes that an earlier document, or the same one further up,
+    holds too.
 
     Earlier means a smaller id; ``first_ids`` are the documents that keep the
-    stretch's chunks. Repeats within one document do not count, nor do rows
-    without an id. Missing and empty texts have no passages. Rows that share an
+    stretch's chunks. Rows without an id do not count. Missing and empty texts have no passages. Rows that share an
     id do not count as repeats of each other.
     """
     return _passages(docs, shortest, id_col, text_col).drop("mark")
@@ -153,7 +159,7 @@ def drop_repeated_passages(
     docs: DataFrame, shortest: int = SHORTEST, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text_col``, all rows and other
-    columns as they are. The first document that holds a passage keeps it."""
+    columns as they are. The first place in the first document that holds a passage keeps it."""
     passages = _passages(docs, shortest, id_col, text_col)
     cuts = passages.groupBy(F.col("id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
     spans = broadcast_if_small(written(cuts, "repeated-passages"))
