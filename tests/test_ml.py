@@ -335,6 +335,44 @@ def test_refit_covers_new_customers_and_later_runs_load_it(spark, sf0001, monkey
     assert rec_jobs.recommend_all_customers(spark, tables).select("Customer_ID").distinct().count() == customers
 
 
+def test_models_follow_a_history_that_grows_in_place(spark, sf0001, monkeypatch):
+    tables = fresh_dir(spark, "growing")
+    history = spark.read.parquet(f"{sf0001}/txn_history.parquet")
+    spark.read.parquet(f"{sf0001}/txn_store.parquet").write.parquet(f"{tables}/txn_store.parquet")
+    part = history.where("Customer_ID < 510000")
+    part.write.parquet(f"{tables}/txn_history.parquet")
+    few = rec_jobs.predict_ratings(spark, tables).count()
+    revenue_jobs.revenue_fit_metrics(spark, tables).collect()
+    history.where("Customer_ID >= 510000 OR Customer_ID IS NULL").write.mode("append").parquet(f"{tables}/txn_history.parquet")
+    known = rec_jobs.customer_index_table(spark, tables).select("Customer_ID")
+    docs = training.filled_store(spark, tables).join(known, "Customer_ID", "left_semi").join(
+        rec_jobs.item_label_table(spark, tables).withColumnRenamed("label", "Product_Type"), "Product_Type", "left_semi")
+    assert few < docs.count() == rec_jobs.predict_ratings(spark, tables).count()
+    after = revenue_jobs.revenue_fit_metrics(spark, tables).first()
+    scored = revenue_jobs.train_revenue_forest(spark, tables)
+    assert after.rows == history.count()
+    assert after.rmse == pytest.approx(revenue.regression_metrics(scored).first().rmse)
+    # Nothing has changed since, so nothing may be fitted again.
+    monkeypatch.setattr(rec, "fit_recommender", None)
+    monkeypatch.setattr(revenue, "fit_revenue_forest", None)
+    assert rec_jobs.predict_ratings(spark, tables).count() == docs.count()
+    assert revenue_jobs.revenue_fit_metrics(spark, tables).first().rows == history.count()
+
+
+def test_refreshed_recommender_is_read_from_storage(spark, sf0001, monkeypatch):
+    loaded = []
+    load = rec.ALSModel.load
+    monkeypatch.setattr(rec.ALSModel, "load", lambda path: loaded.append(path) or load(path))
+    lists = rec_jobs.refresh_recommender(spark, sf0001)
+    folder = training.model_folder(spark, sf0001, "refreshed_recommender")
+    newest = newest_version(spark, folder)
+    assert newest.number == 2 and f"{newest.path}/model" in loaded
+    # A later run fits nothing and gives the same lists.
+    monkeypatch.setattr(rec, "fit_recommender", None)
+    again = rec_jobs.recommend_from_saved(spark, folder)
+    assert lists.exceptAll(again).isEmpty() and again.exceptAll(lists).isEmpty()
+
+
 def test_ties_at_the_last_place_go_by_name(spark):
     from pyspark.ml.recommendation import ALSModel
 

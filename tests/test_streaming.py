@@ -3,8 +3,10 @@ import tempfile
 import time
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import one_per_key
 from tillroll.plans import ingest as jobs
 from tillroll.sources.tables import read_table
 from tillroll.sources.topic import read_messages
@@ -80,6 +82,38 @@ def test_live_feed_merges_batches(spark, sf0001):
     assert got == want
 
 
+@pytest.mark.parametrize("report", ["latest", "totals"])
+def test_many_batches_keep_a_fixed_number_of_versions(spark, sf0001, report):
+    messages = read_table(spark, sf0001, "txn_messages")
+    work = tempfile.mkdtemp(prefix="versions-")
+    topic, out, checkpoint = (os.path.join(work, part) for part in ("topic", "out", "checkpoint"))
+    write = live.write_latest if report == "latest" else live.write_daily_totals
+    for first, last in ((0, 7), (7, 9)):
+        for i in range(first, last):
+            messages.where(f"offset % 9 = {i}").coalesce(1).write.parquet(os.path.join(topic, f"p{i}"))
+        stream = read_messages(spark, topic, recursiveFileLookup="true", maxFilesPerTrigger="1")
+        run_until_caught_up(write(decode_messages(stream), out, checkpoint, kept=3))
+        # The second run leaves the versions of the first one alone.
+        assert len(os.listdir(out)) == (3 if first == 0 else 5)
+    if report == "latest":
+        newest = messages.orderBy(F.desc("timestamp"), F.desc("partition"), F.desc("offset")).limit(20).collect()
+        assert [(r.partition, r.offset) for r in live.read_latest(spark, out).collect()] == [(r.partition, r.offset) for r in newest]
+    else:
+        whole = live.daily_totals(decode_messages(messages)).orderBy("Date").collect()
+        assert live.read_daily_totals(spark, out).collect() == whole
+
+
+def test_predictions_are_checked_once_for_all_batches(spark, sf0001, monkeypatch):
+    one = spark.createDataFrame([(30.0, "Male", "Books", 2)], "Age double, Gender string, Product_Category string, prediction int")
+    with pytest.raises(PySparkException, match="more than one row"):
+        jobs.attach_to_stream(spark, sf0001, one.unionByName(one))
+    checks = []
+    monkeypatch.setattr(jobs, "one_per_key", lambda table: checks.append(table) or one_per_key(table))
+    monkeypatch.setattr("tillroll.operators.joins.one_per_key", None)  # no batch may check again
+    assert jobs.attach_to_stream(spark, sf0001, one).count() == read_table(spark, sf0001, "txn_messages").count()
+    assert len(checks) == 1
+
+
 def test_attach_predictions_on_a_stream(spark, sf0001):
     """A stream joined to a static per-key table keeps one row per message."""
     from tillroll.operators.joins import attach_predictions

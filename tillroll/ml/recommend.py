@@ -22,6 +22,7 @@ from tillroll.ml.persist import load_model, load_table, save_version
 from tillroll.operators.indexing import frequency_index
 from tillroll.operators.joins import broadcast_if_small, decode_labels
 from tillroll.operators.partitioning import persisted
+from tillroll.sources.tables import stored
 from tillroll.sources.versions import Version
 
 USER, ITEM, RATING = "user", "item", "Ratings"
@@ -95,9 +96,10 @@ def save_recommender(spark: SparkSession, model: ALSModel, customers: DataFrame,
     return save_version(spark, folder, model=model, customers=customers, items=items)
 
 
-def load_recommender(spark: SparkSession, version: Version) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """The model, customer table and item table of a saved version."""
-    model = load_model(spark, version, load=ALSModel.load)
+def load_recommender(spark: SparkSession, version: Version, cached: bool = True) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """The model, customer table and item table of a saved version;
+    ``cached=False`` always reads the model from storage."""
+    model = load_model(spark, version, load=ALSModel.load, cached=cached)
     return model, load_table(spark, version, "customers"), load_table(spark, version, "items")
 
 
@@ -127,7 +129,7 @@ def recommend(
         tied = lists.where(score(n - 1) == score(n)).select(USER)
         whole = model.recommendForUserSubset(tied, items.count())
         ranked = _ranked(lists.where(~F.coalesce(score(n - 1) == score(n), F.lit(False))).unionByName(whole), items, n)
-        return ranked.checkpoint()
+        return stored(ranked, "recommendations")
 
 
 def _ranked(lists: DataFrame, items: DataFrame, n: int) -> DataFrame:

@@ -44,22 +44,35 @@ def broadcast_if_small(
     return df
 
 
+PREDICTION_KEYS = ("Age", "Gender", "Product_Category")
+
+
+def one_per_key(predictions: DataFrame, on: Sequence[str] = PREDICTION_KEYS) -> DataFrame:
+    """Per-key predictions, with a check that no key has several rows: the job
+    that derives the result stops at one that has. Written as a table, they can
+    be attached to many batches without another check."""
+    keys = list(on)
+    values = [c for c in predictions.columns if c not in keys]
+    found = predictions.groupBy(*keys).agg(F.first(F.struct(*values)).alias("_found"), F.count(F.lit(1)).alias("_rows"))
+    several = F.raise_error(F.lit(f"predictions hold more than one row for some key of {keys}"))
+    return found.select(*keys, F.when(F.col("_rows") > 1, several).otherwise(F.col("_found")).alias("_found")).select(*keys, "_found.*")
+
+
 def attach_predictions(
-    df: DataFrame, predictions: DataFrame, on: Sequence[str] = ("Age", "Gender", "Product_Category")
+    df: DataFrame, predictions: DataFrame, on: Sequence[str] = PREDICTION_KEYS, checked: bool = False
 ) -> DataFrame:
     """Left-join per-key predictions to full rows.
 
     ``predictions`` must hold one row per key, so every input row comes out
-    exactly once; the job stops at a row whose key has several. A row with a
-    null key column gets null predictions. The table is derived once, in the
-    join itself, and Spark broadcasts it when it turns out small; otherwise
-    adaptive execution splits a hot key's partition.
+    exactly once; unless they are ``checked`` already, :func:`one_per_key` checks
+    them in the join. A row with a null key column gets null predictions. Spark
+    broadcasts the table when it turns out small; otherwise adaptive execution
+    splits a hot key's partition.
     """
     keys = list(on)
-    values = F.struct(*[c for c in predictions.columns if c not in keys])
-    found = predictions.groupBy(*keys).agg(F.first(values).alias("_found"), F.count(F.lit(1)).alias("_rows"))
-    several = F.raise_error(F.lit(f"predictions hold more than one row for some key of {keys}"))
-    joined = df.join(found, keys, "left").withColumn("_found", F.when(F.col("_rows") > 1, several).otherwise(F.col("_found")))
+    found = predictions if checked else one_per_key(predictions, on)
+    values = F.struct(*[c for c in predictions.columns if c not in keys]).alias("_found")
+    joined = df.join(found.select(*keys, values), keys, "left")
     return joined.select(*keys, *[c for c in df.columns if c not in keys], "_found.*")
 
 

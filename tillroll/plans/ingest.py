@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.formatting import iso_text
 from tillroll.functions.parsing import SALE_MONTH, parse_sale_day, sale_month
 from tillroll.operators import reports as ops
-from tillroll.operators.joins import attach_predictions
+from tillroll.operators.joins import attach_predictions, one_per_key
 from tillroll.operators.partitioning import spread, spread_stream
 from tillroll.plans.reports import STORE_SQL, store_documents
 from tillroll.plans.sql import MESSAGES_SQL, MONEY_SUM_SQL, SALE_DAY_SQL
 from tillroll.schema import FEED_FIELDS, FIELD_NAMES
 from tillroll.session import fresh_dir
 from tillroll.sources.store import normalise_store, read_store_parts, seed_store, stream_part
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, stored
 from tillroll.sources.topic import read_messages
 from tillroll.streaming import live
 from tillroll.streaming.ingest import ARRIVAL_KEY, decode_messages as decode, ingest, publish_stream
@@ -224,13 +224,13 @@ BUILD_CLEAN_STORE_SQL = (
 def attach_to_stream(spark: SparkSession, tables_dir: str, predictions: DataFrame) -> DataFrame:
     """Every arriving message with the prediction of its age, gender and product
     category, delivered to a store sink and a JSON topic sink; returns the
-    store sink's rows. ``predictions`` is written once and joined to each batch."""
+    store sink's rows. ``predictions`` are checked and written once, and each
+    batch joins the written table."""
     out = fresh_dir(spark, "scored_by_key")
-    predictions.write.parquet(f"{out}/predictions")
-    table = spark.read.parquet(f"{out}/predictions")
+    table = stored(one_per_key(predictions), "predictions")
     queries = score_stream(
         decode(message_stream(spark, tables_dir), keep=("partition", "offset")),
-        lambda rows: attach_predictions(rows, table),
+        lambda rows: attach_predictions(rows, table, checked=True),
         ("partition", "offset", *FIELD_NAMES, "prediction"),
         store=(f"{out}/store", f"{out}/store_checkpoint"),
         topic=(f"{out}/topic", f"{out}/topic_checkpoint"),

@@ -12,12 +12,13 @@ from tillroll.ml import recommend as rec
 from tillroll.ml.persist import load_table, save_version
 from tillroll.operators.cleaning import fill_defaults
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.plans.ingest import decode_messages
+from tillroll.operators.partitioning import spread
+from tillroll.plans.ingest import MESSAGES
 from tillroll.plans.reports import store_documents
 from tillroll.plans.training import model_folder, training_rows
-from tillroll.session import fresh_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, stored
 from tillroll.sources.versions import Version, newest_version
+from tillroll.streaming.ingest import decode_messages
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +26,15 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.ratings_table(training_rows(spark, tables_dir))
 
 
-def message_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One rating per message with a customer id, filled like history rows."""
-    return rec.ratings_table(fill_defaults(decode_messages(spark, tables_dir)))
+RATED = ("Customer_ID", "Product_Type", "Ratings")
+
+
+def rated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer, product type and rating of every history row and message, both
+    filled like training rows. Each message is decoded once, three fields of it."""
+    messages = decode_messages(spread(read_table(spark, tables_dir, MESSAGES)), keep=(), fields=RATED)
+    history = training_rows(spark, tables_dir).select(F.col("Customer_ID").cast("bigint").alias("Customer_ID"), *RATED[1:])
+    return stored(history.unionByName(fill_defaults(messages.select(*RATED))), "rated_sales")
 
 
 # Ratings that one block of the fit holds, about; the number of blocks follows
@@ -140,9 +147,7 @@ def _all_lists(spark: SparkSession, found: tuple[ALSModel, DataFrame, DataFrame]
     model, customers, items = found
     lists = rec.recommend(model, customers, items, n=n)
     out = lists.join(customers, "user").select("Customer_ID", F.col("rank").cast("int").alias("rank"), "Product_Type", "score")
-    path = fresh_dir(spark, "recommendations")
-    out.write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(out, "recommendations")
 
 
 def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -152,16 +157,21 @@ def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) ->
 
 def refresh_recommender(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Fit the recommender on the history and the messages that arrived since,
-    save it as a new version after that of the history, and recommend from the
-    newest version. It has its own folder: other jobs use the history's model."""
+    save it as a new version after that of the history, and recommend from what
+    is saved. It has its own folder: other jobs use the history's model."""
     folder = model_folder(spark, tables_dir, "refreshed_recommender")
     if newest_version(spark, folder) is None:
         rec.save_recommender(spark, *recommender(spark, tables_dir), folder)
-    rated = ratings(spark, tables_dir).unionByName(message_ratings(spark, tables_dir))
-    messages = fill_defaults(decode_messages(spark, tables_dir)).select("Product_Type")
-    products = training_rows(spark, tables_dir).select("Product_Type").unionByName(messages)
-    fit_and_save(spark, folder, rated, products)
-    return _all_lists(spark, rec.load_recommender(spark, newest_version(spark, folder)), n)
+    sales = rated_sales(spark, tables_dir)
+    fit_and_save(spark, folder, rec.ratings_table(sales), sales.select("Product_Type"))
+    return recommend_from_saved(spark, folder, n)
+
+
+def recommend_from_saved(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The best ``n`` product types of every customer, by the newest complete
+    version in ``folder``. Model and dictionaries are read from there; nothing
+    is fitted."""
+    return _all_lists(spark, rec.load_recommender(spark, newest_version(spark, folder), cached=False), n)
 
 
 # Jobs of this module, by name.

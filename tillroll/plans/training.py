@@ -2,9 +2,10 @@
 
 Training rows are every history row, repeats included, with missing model
 inputs filled by :data:`tillroll.operators.cleaning.TRAINING_DEFAULTS`.
-Fitted models are saved under the shared folder, keyed by the input folder.
-Training jobs fit and save a new version; jobs that score or evaluate load the
-newest one, also from an earlier application, and fit only when there is none.
+Fitted models are saved under the shared folder, keyed by the input folder and
+the state of its history. Training jobs fit and save a new version; jobs that
+score or evaluate load the newest one, also from an earlier application, and fit
+when there is none for the history as it is now.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tillroll.plans.ingest import message_stream
 from tillroll.plans.reports import store_documents
 from tillroll.schema import FIELD_NAMES
 from tillroll.session import dataset_key, kept_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_mark
 from tillroll.sources.versions import newest_version
 from tillroll.streaming.ingest import decode_messages
 
@@ -42,8 +43,10 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where the versions of the model ``name`` of this input are kept."""
-    return kept_dir(spark, "models", dataset_key(tables_dir), name)
+    """Where the versions of the model ``name`` are kept that belong to the
+    history as it is now. A history that has changed has another folder, so no
+    job uses a model fitted on other rows."""
+    return kept_dir(spark, "models", dataset_key(tables_dir), name, table_mark(spark, tables_dir, HISTORY))
 
 
 def fitted(spark: SparkSession, tables_dir: str, name: str, fit: Callable[[], M], refit: bool = False) -> M:

@@ -2,7 +2,8 @@
 
 A writer puts each version in a new subfolder and marks it complete at the end,
 so readers never see half a version, a failed write leaves the last one in
-place, and nothing needs deleting. Works on any store that Spark can write.
+place. A writer of many versions may remove its own old ones. Works on any store
+that Spark can write.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ def mark_complete(spark: SparkSession, version: Version) -> None:
     files.create(place, True).close()
 
 
+def remove_version(spark: SparkSession, version: Version) -> None:
+    """Remove a version that the caller wrote itself, its marker first, so that
+    no reader takes what is left for a complete one."""
+    files, marker = _files(spark, f"{version.path}/{MARKER}")
+    files.delete(marker, False)
+    files.delete(marker.getParent(), True)
+
+
 def newest_version(spark: SparkSession, folder: str, below: int | None = None) -> Version | None:
     """The complete version with the highest number (``below`` a given one), or
     None. Reads names only, no older version's files."""

@@ -4,27 +4,47 @@ Both write through ``foreachBatch``: each batch writes the whole current result
 as a new version numbered by the batch (see :mod:`tillroll.sources.versions`).
 Readers open the newest version only, and a batch replayed after a failure
 writes the same result again. The state they keep is bounded: one running total
-per calendar day, and the latest ``n`` feed rows.
+per calendar day, and the latest ``n`` feed rows. A running query keeps its
+last few versions and removes older ones of its own, so the folder stays small
+however many batches pass. Versions of an earlier run are left in place.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.parsing import money_sum, parse_sale_day
 from tillroll.schema import FEED_FIELDS
-from tillroll.sources.versions import mark_complete, new_version, newest_version
+from tillroll.sources.versions import Version, mark_complete, new_version, newest_version, remove_version
 from tillroll.streaming.runner import with_trigger
 
 ROWS = "rows"
 
 
-def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-    version = new_version(path, batch_id)
-    rows.write.parquet(f"{version.path}/{ROWS}")
-    mark_complete(rows.sparkSession, version)
+# Versions that a running query keeps. A reader has until as many further batches
+# are written to finish with the one it opened.
+KEPT_VERSIONS = 10
+
+
+def _version_writer(path: str, kept: int) -> Callable[[DataFrame, int], None]:
+    """Writes a batch's result as its version, then removes the oldest of those
+    that this writer has written, beyond ``kept``."""
+    written: deque[Version] = deque()
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        version = new_version(path, batch_id)
+        rows.write.parquet(f"{version.path}/{ROWS}")
+        mark_complete(rows.sparkSession, version)
+        written.append(version)
+        while len(written) > kept:
+            remove_version(rows.sparkSession, written.popleft())
+
+    return write
 
 
 def daily_totals(decoded: DataFrame) -> DataFrame:
@@ -38,14 +58,16 @@ def daily_totals(decoded: DataFrame) -> DataFrame:
 
 
 def write_daily_totals(
-    decoded: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    decoded: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, kept: int = KEPT_VERSIONS
 ) -> StreamingQuery:
     """Keep :func:`daily_totals` in ``path``: each batch writes the whole
     table of days (complete mode; one row per calendar day present, a bounded
-    size) as its own version, so a reader needs only the latest one."""
+    size) as its own version, so a reader needs only the latest one. The last
+    ``kept`` versions stay."""
+    write_version = _version_writer(path, kept)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch.coalesce(1), path, batch_id)
+        write_version(batch.coalesce(1), batch_id)
 
     writer = (
         daily_totals(decoded)
@@ -80,13 +102,16 @@ def write_latest(
     order_by: tuple[str, ...] = ("timestamp", "partition", "offset"),
     cols: tuple[str, ...] = FEED_FIELDS,
     trigger: dict | None = None,
+    kept: int = KEPT_VERSIONS,
 ) -> StreamingQuery:
     """Keep the ``n`` latest-arrived rows of a stream in ``path``.
 
     Each batch takes its own top ``n`` (a per-task top-k, no full sort), merges
     it with the previous batch's ``n`` rows and writes the merged ``n`` rows
-    as its version; the state carried between batches is ``n`` rows.
+    as its version; the state carried between batches is ``n`` rows. The last
+    ``kept`` versions stay.
     """
+    write_version = _version_writer(path, kept)
     keep = list(order_by) + list(cols)
     ordering = [F.desc(c) for c in order_by]
 
@@ -97,7 +122,7 @@ def write_latest(
         if before:
             # The feed as of the last batch: at most n rows.
             top = top.unionByName(session.read.parquet(f"{before.path}/{ROWS}").select(*keep))
-        _write_version(top.orderBy(*ordering).limit(n), path, batch_id)
+        write_version(top.orderBy(*ordering).limit(n), batch_id)
 
     writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, trigger).start()
