@@ -12,14 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, chunks, exact, packing, quality, sharding, simhash, warc
+from tillroll.llm import bpe, chat, chunks, exact, packing, prefix_bpe, quality, sharding, simhash, warc
 from tillroll.llm.tokens import ID_BYTES
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
-    """The content of a tokenizer's rank file in ``folder`` (default: the
+    """The content of a tokenizer's file in ``folder`` (default: the
     environment's ``TOKENIZER_DIR``), read where the job starts."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
@@ -36,6 +36,19 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encode_by_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids, special tokens recognised, and the text they
+    decode to, as digests."""
+    content = vocabulary("byte_bpe_50k.json").decode("utf-8")
+    encoded = prefix_bpe.encode_corpus(read_table(spark, tables_dir, "documents"), content)
+    return encoded.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("tokens") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
