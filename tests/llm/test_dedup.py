@@ -165,8 +165,8 @@ def test_repeated_passages_are_cut_from_later_documents(make_docs):
     rows = [(i, f"{a} {passages[i % 30]} {b}") for i, (a, b) in own.items()] + [(900, sentence(rng, 300)), (901, None), (902, ""), (None, passages[0])]
     docs = make_docs(rows)
     found = chunks.repeated_passages(docs).collect()
-    assert {r.id for r in found} == set(range(30, 90))
-    assert all(r.id % 30 in r.first_ids and {i % 30 for i in r.first_ids} == {r.id % 30} for r in found)
+    assert {r.id for r in found} == {*range(30, 90), None}
+    assert all((r.id or 0) % 30 in r.first_ids and {i % 30 for i in r.first_ids} == {(r.id or 0) % 30} for r in found)
     after = {r.doc_id: r.text for r in chunks.drop_repeated_passages(docs).collect()}
     assert len(after) == len(rows)
     for number, text in rows:
@@ -174,10 +174,20 @@ def test_repeated_passages_are_cut_from_later_documents(make_docs):
             before, behind = own[number]
             assert after[number].startswith(before) and after[number].endswith(behind)
             assert passages[number % 30] not in after[number] and len(after[number]) < len(text) - 100
+        elif number is None:  # but for the edges, nothing is its own
+            assert len(after[number]) < len(text) - 100
         else:
             assert after[number] == text
 
 
+def test_passages_of_rows_without_an_id_are_cut_from_all_but_one(make_docs):
+    rng = random.Random(19)
+    passage, own = sentence(rng, 60), [sentence(rng, 30) for _ in range(4)]
+    rows = [(None, f"{part} {passage}") for part in own]
+    kept = [r.text for r in chunks.drop_repeated_passages(make_docs(rows)).collect()]
+    assert sum(passage in text for text in kept) == 1 and all(any(text.startswith(part) for text in kept) for part in own)
+
+
 def test_passages_repeated_within_one_document_are_cut(make_docs):
     rng = random.Random(17)
     passage, parts = sentence(rng, 60), [sentence(rng, 20) for _ in range(4)]

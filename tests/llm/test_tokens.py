@@ -26,10 +26,9 @@ def mixtures(count):
 
 def test_corpus_ids_equal_whole_text_ids_and_decode_back(make_docs, odd_rows, ranks, expected):
     rows = odd_rows + [(100 + i, t) for i, t in enumerate(mixtures(400))]
-    encoded = bpe.encode_corpus(make_docs(rows), ranks)
-    found = encoded.select("id", "tokens", bpe.decoded(encoded.tokens, ranks).alias("text")).collect()
+    found = bpe.encode_corpus(make_docs(rows), ranks).collect()
     assert Counter((r.id, bytes(r.tokens)) for r in found) == Counter((i, expected(t)) for i, t in rows)
-    assert Counter((r.id, bytes(r.text)) for r in found) == Counter((i, (t or "").encode()) for i, t in rows)
+    assert Counter((r.id, bytes(r.decoded)) for r in found) == Counter((i, (t or "").encode()) for i, t in rows)
 
 
 def test_small_blocks_give_the_same_ids(make_docs, ranks, expected, monkeypatch):

@@ -21,17 +21,14 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm.tokens import encode_word, token_bytes
 
 # UTF-8 bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 16 << 20
 LISTS_PER_PARTITION = 4
-# Encoded words that a task remembers; beyond that it starts anew.
-REMEMBERED = 500_000
 
 CUT = re.compile(r" (?=\S)")
 WIDE_GAP = re.compile(r" \s")
@@ -97,8 +94,14 @@ def _word_lists(docs: pa.Table, lists: int) -> list[list[str]]:
     return dealt
 
 
+def decode(packed: bytes, ranks: bytes) -> bytes:
+    """The bytes that packed ids stand for, by the table of tokens."""
+    return b"".join(map(token_bytes(ranks).__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, tokens)``, one row per document: the packed ids of the whole text.
+    """``(id, tokens, decoded)``, one row per document: the packed ids of the
+    whole text, and the bytes that these ids stand for.
 
     ``ranks`` is the content of the vocabulary's rank file. Missing and empty
     texts have no tokens, repeated rows are encoded each time, an empty table
@@ -116,13 +119,15 @@ def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([pa.array([block] * lists, pa.int64()), pa.array(range(lists), pa.int32()), pa.array(words, pa.binary())], ["block", "list", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Equal words are in lists of the same number, which follow each other.
         known: dict[str, bytes] = {}
+        current = None
         for batch in batches:
             answers = []
-            for value in batch.column(2):
+            for number, value in zip(batch.column(1).to_pylist(), batch.column(2)):
                 words = _rows(value.as_py()).column("word").to_pylist()
-                if len(known) > REMEMBERED:
-                    known.clear()
+                if number != current:
+                    known, current = {}, number
                 known.update((word, encode_word(word, ranks)) for word in words if word not in known)
                 answers.append(_compressed(pa.table({"ids": pa.array(map(known.__getitem__, words), pa.binary())})))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(answers, pa.binary())], ["block", "list", "answers"])
@@ -133,28 +138,18 @@ def encode_corpus(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
         ids: dict[str, bytes] = {}
         for number, answer in zip(answers.column("list").to_pylist(), answers.column("answers")):
             ids.update(zip(words[number], _rows(answer.as_py()).column("ids").to_pylist(), strict=True))
-        after_space = {word[1:]: found for word, found in ids.items() if word.startswith(" ")}
-        tokens = []
+            words[number] = []
+        tokens, decoded = [], []
         for text in docs.column("text"):
             first, *others = cut_words(text.as_py() or "")
-            tokens.append(ids[first] + b"".join(map(after_space.__getitem__, others)))
-        return pa.table({"id": docs.column("id"), "tokens": pa.array(tokens, pa.binary())})
+            found = ids[first] + b"".join([ids[" " + word] for word in others])
+            tokens.append(found)
+            decoded.append(decode(found, ranks))
+        return pa.table({"id": docs.column("id"), "tokens": pa.array(tokens, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     packed = rows.mapInArrow(_packed_blocks, "block long, docs binary")
     words = rows.mapInArrow(name_words, "block long, list int, words binary")
     encoded = words.repartition("list").sortWithinPartitions("list").mapInArrow(encode_words, "block long, list int, answers binary")
-    return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {kind}, tokens binary")
-
-
-def decoded(tokens: Column, ranks: bytes) -> Column:
-    """The bytes that packed ids stand for, joined from the table of tokens."""
-
-    @F.arrow_udf(T.BinaryType())
-    def decode(packed: pa.Array) -> pa.Array:
-        table = token_bytes(ranks)
-        texts = [None if p is None else b"".join(map(table.__getitem__, np.frombuffer(p, "<u4").tolist())) for p in packed.to_pylist()]
-        return pa.array(texts, pa.binary())
-
-    return decode(tokens)
+    return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {kind}, tokens binary, decoded binary")

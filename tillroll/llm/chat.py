@@ -19,7 +19,8 @@ from tillroll.llm.tables import numbered
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
-# Longer conversations go on in further parts, which bounds each row.
+# Longer conversations go on in further parts, which bounds each row. Each part
+# begins with the instructions that the conversation begins with.
 PART_TURNS = 256
 
 SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())])
@@ -59,7 +60,9 @@ def perspectives(
 ) -> DataFrame:
     """``(conversation, perspective, part, turns, text, trained)``.
 
-    One row for each participant and each part of at most ``PART_TURNS`` turns.
+    One row for each participant and each part of at most ``PART_TURNS`` turns;
+    the system turns that begin the conversation begin its later parts too, and
+    count in ``turns`` once.
     Turns are ordered by number, ties by speaker and text, and turns without a
     number come last. A turn without a speaker is a nameless user's, and one
     without text is empty. Repeated rows are repeated turns. Rows without a
@@ -82,6 +85,15 @@ def perspectives(
         .groupBy("conversation", part.alias("part"))
         .agg(F.array_sort(F.collect_list(F.struct("index", "speaker", "text"))).alias("turns"))
     )
+    # The system turns before anybody speaks.
+    talk = F.array_position(F.transform("turns", lambda t: t["speaker"].eqNullSafe(SYSTEM)), False)
+    opening = F.when(talk > 0, F.slice("turns", 1, F.greatest(talk - 1, F.lit(0)))).otherwise(F.col("turns"))
+    long = parts.where("part = 1").select("conversation")
+    openings = parts.where("part = 0").join(long, "conversation", "left_semi").select("conversation", opening.alias("opening"))
+    before = F.when(F.col("part") > 0, F.col("opening"))
+    parts = parts.join(openings, "conversation", "left").select(
+        "conversation", "part", F.size("turns").alias("size"), F.concat(F.coalesce(before, F.slice("turns", 1, 0)), "turns").alias("turns")
+    )
     speakers = placed.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective")).distinct()
     views = parts.join(speakers, "conversation").withColumn("view", rendered("turns", "perspective"))
-    return views.select("conversation", "perspective", "part", F.size("turns").alias("turns"), "view.text", "view.trained")
+    return views.select("conversation", "perspective", "part", F.col("size").alias("turns"), "view.text", "view.trained")

@@ -106,14 +106,22 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 def _passages(docs: DataFrame, shortest: int, id_col: str, text_col: str) -> DataFrame:
     """Repeated passages with the ``mark`` of the text that holds them."""
-    found = chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
+    found = chunks(docs, id_col, text_col)
+    # Rows without an id come after all others, by the hash of their text.
+    nameless = F.when(F.col("id").isNull(), F.col("mark"))
     shared = (
         found.groupBy("high", "low")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("again").alias("within"))
-        .where("first_id < last_id OR within")
-        .select("high", "low", "first_id")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.min(nameless).alias("first_mark"),
+            F.max(nameless).alias("last_mark"),
+            F.max("again").alias("within"),
+        )
+        .where("first_id < last_id OR within OR first_mark < last_mark OR first_id IS NOT NULL AND first_mark IS NOT NULL")
+        .select("high", "low", "first_id", "first_mark")
     )
-    again = found.join(shared, ["high", "low"]).where("id > first_id OR again")
+    again = found.join(shared, ["high", "low"]).where("id > first_id OR again OR id IS NULL AND (first_id IS NOT NULL OR mark > first_mark)")
     by_place = Window.partitionBy("id", "mark").orderBy("start")
     reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
@@ -136,8 +144,10 @@ def repeated_passages(
     holds too.
 
     Earlier means a smaller id; ``first_ids`` are the documents that keep the
-    stretch's chunks. Rows without an id do not count. Missing and empty texts have no passages. Rows that share an
-    id do not count as repeats of each other.
+    stretch's chunks. Rows without an id come last, in the order of their texts'
+    hashes, and are not named in ``first_ids``; of those with equal texts, none is
+    a repeat of another. Missing and empty texts have no passages. Rows that share
+    an id do not count as repeats of each other.
     """
     return _passages(docs, shortest, id_col, text_col).drop("mark")
 
@@ -164,7 +174,7 @@ def drop_repeated_passages(
     cuts = passages.groupBy(F.col("id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
     spans = broadcast_if_small(written(cuts, "repeated-passages"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    holder = (F.col(f"row.`{id_col}`") == F.col("cut_id")) & (F.xxhash64(f"row.`{text_col}`") == F.col("cut_mark"))
+    holder = F.col(f"row.`{id_col}`").eqNullSafe(F.col("cut_id")) & (F.xxhash64(f"row.`{text_col}`") == F.col("cut_mark"))
     joined = rows.join(spans, holder, "left")
     text = F.when(F.col("cuts").isNull(), F.col(f"row.`{text_col}`")).otherwise(without(F.col(f"row.`{text_col}`"), F.col("cuts")))
     return joined.select(*[(text if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -25,6 +25,10 @@ BUCKETS = 1 << 16
 # -0.2 in a corpus of some hundred documents; junk lies below -0.6.
 LOWEST_SCORE = -0.4
 FEWEST_WORDS = 50
+# Trusted documents that the model of good text is fitted on, about; of more, a
+# fixed part is taken. Their ids are few enough to reach every task, so texts stay
+# where they lie. All documents count in the corpus's model, and all are judged.
+TRUSTED_FIT = 500_000
 # Percentage of words that may stand in repeated three-word windows.
 MOST_REPEATED = 50
 
@@ -95,10 +99,13 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     """Each bucket's log ratio of the trusted documents' model to the corpus's.
 
     ``trusted`` holds the ids of the trusted documents in its first column.
-    Every document is counted; only the totals of the buckets, a fixed number,
+    At most about ``TRUSTED_FIT`` of them are used. Every document is counted; only the totals of the buckets, a fixed number,
     reach the caller. Without any trusted document all ratios are zero.
     """
     ids = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
+    total = ids.count()
+    if total > TRUSTED_FIT:
+        ids = ids.where(F.pmod(F.xxhash64("trusted_id"), F.lit(total)) < TRUSTED_FIT)
     rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     marked = rows.join(broadcast_if_small(ids), F.col("id") == F.col("trusted_id"), "left").select("text", F.col("trusted_id").isNotNull())
     counts = marked.mapInArrow(_counts, "bucket int, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted"))

@@ -13,16 +13,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tables import numbered
+from tillroll.llm.tables import numbered, partition_offsets, written
 
 # The grid is held as one lookup table of 2**bits cells in every task.
 MAX_GRID_BITS = 14
-# Leading bytes of a text that order its values.
-TEXT_BYTES = 6
 
 
 def hilbert_place(cell: Sequence[int], bits: int) -> int:
@@ -50,13 +48,20 @@ def hilbert_place(cell: Sequence[int], bits: int) -> int:
     return place
 
 
-def _number(df: DataFrame, col: str) -> Column:
-    """A number that orders the column's values, texts by their leading bytes."""
-    value = F.col(f"`{col}`")
+def _cuts(df: DataFrame, col: str, ranges: int) -> list:
+    """The values that cut a column into equally filled ranges, each the last of
+    its range. Texts are compared whole."""
+    value, shares = F.col(f"`{col}`"), [i / ranges for i in range(1, ranges)]
     if not isinstance(df.schema[col].dataType, T.StringType):
-        return value.cast("double")
-    head = F.substring(F.encode(value, "UTF-8"), 1, TEXT_BYTES)
-    return F.conv(F.hex(F.rpad(head, TEXT_BYTES, F.lit(b"\0"))), 16, 10).cast("double")
+        return df.agg(F.percentile_approx(value.cast("double"), shares)).first()[0] or []
+    # Rows are summed up along the sorted distinct texts, part by part.
+    counts = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count("*").alias("rows"))
+    ordered = written(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-counts")
+    offsets = partition_offsets(ordered.groupBy("part").agg(F.sum("rows").alias("rows")), "part", "rows")
+    total = ordered.agg(F.sum("rows")).first()[0] or 0
+    upto = F.col("offset") + F.sum("rows").over(Window.partitionBy("part").orderBy("value"))
+    reached = ordered.join(offsets, "part").select("value", upto.alias("upto"))
+    return [c for c in reached.agg(*[F.min(F.when(F.col("upto") >= total * s, F.col("value"))).alias(f"c{i}") for i, s in enumerate(shares)]).first() if c is not None]
 
 
 def hilbert_shards(
@@ -74,12 +79,9 @@ def hilbert_shards(
     """
     if bits * len(dimensions) > MAX_GRID_BITS:
         raise ValueError(f"a grid of {len(dimensions)} columns at {bits} bits has more than 2**{MAX_GRID_BITS} cells")
-    numbers = [_number(docs, c) for c in dimensions]
-    steps = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = docs.agg(*[F.percentile_approx(n, steps).alias(f"c{i}") for i, n in enumerate(numbers)]).first()
     cell = F.lit(0)
-    for number, bounds in zip(numbers, cuts):
-        above = sum((F.coalesce(number > b, F.lit(False)).cast("int") for b in bounds or []), F.lit(0))
+    for name in dimensions:
+        above = sum((F.coalesce(F.col(f"`{name}`") > b, F.lit(False)).cast("int") for b in _cuts(docs, name, 2**bits)), F.lit(0))
         cell = cell * 2**bits + above
     curve = F.lit([hilbert_place(c, bits) for c in product(range(2**bits), repeat=len(dimensions))])
     rows = numbered(docs, F.element_at(curve, cell + 1), F.col(id_col))

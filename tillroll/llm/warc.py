@@ -33,6 +33,8 @@ SMALLEST_REVISIT = 1000
 # Ranges that lie closer together are read at once, up to the longer limit.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# Bytes of archives that one task reads, about.
+TASK_BYTES = 64 << 20
 
 INDEX = "record_id string, url string, file string, offset long, length long, type string, digest string"
 RECORDS = "record_id string, url string, type string, refers_to string, payload binary, payload_bytes long, digest string"
@@ -154,4 +156,6 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
             yield _batch([_parsed(gzip.decompress(data[o - begin : o - begin + n])) for o, n in places], RECORDS)
 
     places = selected.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+    # The index is small beside what it points to, so its own size says little.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
