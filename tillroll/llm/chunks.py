@@ -121,6 +121,8 @@ def _passages(docs: DataFrame, shortest: int, id_col: str, text_col: str) -> Dat
         .where("first_id < last_id OR within OR first_mark < last_mark OR first_id IS NOT NULL AND first_mark IS NOT NULL")
         .select("high", "low", "first_id", "first_mark")
     )
+    # Written first, so that adaptive execution can split a very common chunk in the join.
+    shared = written(shared, "shared-chunks")
     again = found.join(shared, ["high", "low"]).where("id > first_id OR again OR id IS NULL AND (first_id IS NOT NULL OR mark > first_mark)")
     by_place = Window.partitionBy("id", "mark").orderBy("start")
     reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
