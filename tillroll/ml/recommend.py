@@ -14,6 +14,8 @@ ratings of one customer or product type in one block.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,3 +142,36 @@ def _ranked(lists: DataFrame, items: DataFrame, n: int) -> DataFrame:
     best = Window.partitionBy(USER).orderBy(F.desc("score"), F.asc("Product_Type"))
     ranked = named.select(USER, F.row_number().over(best).alias("rank"), "Product_Type", "score")
     return ranked.where(F.col("rank") <= n)
+
+
+def list_hits(bought: DataFrame, **lists: DataFrame) -> DataFrame:
+    """How well lists of products foresee what customers buy: one row per method,
+    ``(method, customers, hits, precision, recall)``.
+
+    ``bought`` has each customer's purchases once. A method's list has the columns
+    ``Customer_ID`` and ``Product_Type``, or the latter alone if every customer
+    gets the same. ``precision`` is the share of all listed products that were
+    bought; ``recall`` is the mean share of a customer's purchases that is listed.
+    Both are null without customers.
+    """
+    customers = bought.groupBy("Customer_ID").agg(F.count("*").alias("purchases"))
+    found = []
+    for method, listed in lists.items():
+        hits = bought.join(listed, listed.columns).groupBy("Customer_ID").agg(F.count("*").alias("hits"))
+        if "Customer_ID" in listed.columns:
+            length = listed.join(customers, "Customer_ID", "left_semi").groupBy("Customer_ID").agg(F.count("*").alias("length"))
+            scored = customers.join(length, "Customer_ID", "left")
+        else:
+            scored = customers.withColumn("length", F.lit(listed.count()))
+        scored = scored.join(hits, "Customer_ID", "left").fillna(0, ["hits", "length"])
+        total = F.coalesce(F.sum("hits"), F.lit(0))
+        found.append(
+            scored.agg(
+                F.lit(method).alias("method"),
+                F.count("*").alias("customers"),
+                total.alias("hits"),
+                F.try_divide(total, F.sum("length")).alias("precision"),
+                F.avg(F.col("hits") / F.col("purchases")).alias("recall"),
+            )
+        )
+    return reduce(DataFrame.unionAll, found)

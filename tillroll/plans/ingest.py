@@ -117,6 +117,16 @@ def document_second(document_id: str) -> Column:
     return F.when(head.rlike(r"^[0-9a-fA-F]{8}\z"), F.conv(head, 16, 10).cast("long"))
 
 
+def document_arrival(document_id: str) -> Column:
+    """When a stored document arrived; null for other ids."""
+    return F.timestamp_seconds(document_second(document_id))
+
+
+def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message decoded, with its position and send time."""
+    return decode(spread(read_table(spark, tables_dir, MESSAGES)))
+
+
 def ingest_then_latest_transactions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Ingest the topic into the store, then show its ``n`` latest arrivals.
 
@@ -190,9 +200,9 @@ def build_clean_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     and first arrival. Records without any field are written to a quarantine
     with their place of origin instead. The store is laid out by sale month."""
     documents = store_documents(spark, tables_dir).select(
-        *FIELD_NAMES, F.timestamp_seconds(document_second("_id")).alias("arrived"), F.col("_id").alias("document_id"), *_nulls("partition int", "offset long")
+        *FIELD_NAMES, document_arrival("_id").alias("arrived"), F.col("_id").alias("document_id"), *_nulls("partition int", "offset long")
     )
-    messages = decode(spread(read_table(spark, tables_dir, MESSAGES))).select(
+    messages = decoded_messages(spark, tables_dir).select(
         *FIELD_NAMES, F.col("timestamp").alias("arrived"), *_nulls("document_id string"), "partition", "offset"
     )
     records = documents.unionByName(messages)

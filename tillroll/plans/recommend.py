@@ -155,6 +155,20 @@ def recommend_all_customers(spark: SparkSession, tables_dir: str, n: int = 5) ->
     return _all_lists(spark, recommender(spark, tables_dir), n)
 
 
+def test_recommender_on_store(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The recommender tested on stored sales, beside a plain bestseller list.
+
+    Both know the history only. A customer's list is right about the product types
+    that the customer bought in the store. Customers without a purchase there
+    don't count."""
+    _, customers, items = found = recommender(spark, tables_dir)
+    lists = _all_lists(spark, found, n)
+    docs = store_documents(spark, tables_dir).select("Customer_ID", "Product_Type").dropna().distinct()
+    bought = stored(docs.join(broadcast_if_small(customers.select("Customer_ID")), "Customer_ID", "left_semi"), "purchases")
+    best = F.broadcast(items.orderBy("index").limit(n).select(F.col("label").alias("Product_Type")))
+    return rec.list_hits(bought, recommender=lists.select("Customer_ID", "Product_Type"), bestsellers=best)
+
+
 def refresh_recommender(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Fit the recommender on the history and the messages that arrived since,
     save it as a new version after that of the history, and recommend from what
@@ -184,5 +198,6 @@ JOBS = (
     "recommend_for_requests",
     "recommend_all_customers",
     "recommend_for_customer",
+    "test_recommender_on_store",
     "refresh_recommender",
 )
