@@ -76,7 +76,8 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_token: int = 0) -> Data
 
     ``tokens`` are ``length`` packed ids, the last sequence's filled up with
     ``pad_token``; ``n_tokens`` counts those before the filling. A sequence has
-    at most ``length`` pieces, which bounds each group.
+    at most ``length`` pieces, which bounds each group. Without pieces there are no
+    sequences.
     """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "tokens", "id")))
     joined = F.reduce(F.col("pieces.tokens"), F.lit(b""), lambda line, piece: F.concat(line, piece))
