@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of tables, and its result is written before the next one starts. All
-but the last return documents with their columns.
+but the last return documents with their columns. Missing and empty texts are
+rejected by the first stage, rows without an id are told apart by their texts,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
