@@ -410,6 +410,20 @@ def test_payment_segments(spark, sf001):
     assert {r.Customer_ID: r.main_method for r in found.collect() if r.main_method} == main
 
 
+def test_customers_pay_in_thousands_of_ways(spark):
+    """Payment methods made up for the test: 3,000 misspelt ones beside two common ones."""
+    rows = [(i % 100, f"cash{i}") for i in range(3000)] + [(i, "Card") for i in range(100)] * 40 + [(i, None) for i in range(100, 200)] + [(None, "Card")]
+    shares = segments.payment_shares(spark.createDataFrame(rows, "Customer_ID long, Payment_Method string"))
+    found = {r.Customer_ID: r for r in shares.collect()}
+    assert len(found) == 200 and {r.features.size for r in found.values()} == {3002}
+    for number, r in found.items():
+        common = number < 100
+        assert (r.sales, r.main_method) == ((70, "Card") if common else (1, None))
+        assert sorted(r.features.values) == ([1 / 70] * 30 + [40 / 70] if common else [1.0])
+    clusters = segments.assign_segments(segments.fit_payment_segments(shares, k=2), shares)
+    assert clusters.groupBy("cluster", F.col("Customer_ID") < 100).count().count() == 2
+
+
 def test_revenue_models_are_compared_on_stored_sales(spark, sf001):
     rows = revenue_jobs.compare_revenue_models(spark, sf001).collect()
     assert {r.model for r in rows} == {"linear", "elastic_net", "forest"}

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.ml.features import SEGMENT_CATEGORIES, assembler, category_indexer, idx
+from tillroll.operators.indexing import sequential_index
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.partitioning import persisted
 
 SEGMENT_FEATURES: tuple[str, ...] = tuple(idx(c) for c in SEGMENT_CATEGORIES) + ("Total_Amount", "Age")
@@ -37,26 +40,32 @@ def _k_means(k: int, seed: int) -> KMeans:
     return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol="features", predictionCol="cluster", distanceMeasure="euclidean")
 
 
-def payment_shares(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per customer with an id: ``sales``, ``main_method`` and the share of each
-    payment method, a missing one included; with the names of the shares.
-
-    The main method is the most frequent one given, ties by text. There are few
-    methods, so their names are read first and all shares come from one pass."""
-    methods = sorted((r[0] for r in df.select("Payment_Method").distinct().collect()), key=lambda m: (m is None, m or ""))
-    names = [f"share_{i}" for i in range(len(methods))]
-    shares = [F.avg(F.col("Payment_Method").eqNullSafe(F.lit(m)).cast("double")).alias(n) for m, n in zip(methods, names)]
-    grouped = df.where(F.col("Customer_ID").isNotNull()).groupBy(F.col("Customer_ID").cast("bigint").alias("Customer_ID"))
-    given = [(m, F.col(n)) for m, n in zip(methods, names) if m is not None]
-    most = F.array_max(F.array(F.lit(0.0), *[share for _, share in given]))
-    main = F.coalesce(F.lit(None).cast("string"), *[F.when((share == most) & (share > 0), F.lit(m)) for m, share in given])
-    return grouped.agg(F.count(F.lit(1)).alias("sales"), *shares).withColumn("main_method", main), names
+def payment_shares(df: DataFrame) -> DataFrame:
+    """Per customer with an id: ``sales``, ``main_method``, and ``features``, a
+    vector of the share that each payment method has, a missing one included.
+
+    The main method is the most frequent one given, ties by text. Methods are
+    numbered by a distributed sort and vectors hold a customer's own methods only,
+    so thousands of misspelt ones do no harm."""
+    method = F.col("Payment_Method")
+    sales = df.where("Customer_ID IS NOT NULL").groupBy(F.col("Customer_ID").cast("bigint").alias("Customer_ID"), method).agg(F.count("*").alias("rows"))
+    places = sequential_index(sales.select(method.alias("method")).distinct(), [F.col("method")], "place")
+    width = places.count()
+    placed = sales.join(broadcast_if_small(places), method.eqNullSafe(F.col("method")))
+    customers = placed.groupBy("Customer_ID").agg(
+        F.sum("rows").alias("sales"),
+        F.min(F.when(method.isNotNull(), F.struct(-F.col("rows"), method)))["Payment_Method"].alias("main_method"),
+        F.map_from_entries(F.collect_list(F.struct("place", "rows"))).alias("own"),
+    )
+    shares = F.transform(F.sequence(F.lit(0), F.lit(max(width, 1) - 1)), lambda place: F.coalesce(F.try_element_at("own", place), F.lit(0)) / F.col("sales"))
+    sized = VectorSizeHint(inputCol="shares", size=width).transform(customers.select("Customer_ID", "sales", "main_method", array_to_vector(shares).alias("shares")))
+    return assembler(["shares"]).transform(sized).drop("shares")
 
 
-def fit_payment_segments(shares: DataFrame, names: list[str], k: int = 3, seed: int = 1) -> PipelineModel:
+def fit_payment_segments(shares: DataFrame, k: int = 3, seed: int = 1) -> PipelineModel:
     """k-means over customers, each counted once, by their payment shares."""
     with persisted(shares) as rows:
-        return Pipeline(stages=[assembler(names), _k_means(k, seed)]).fit(rows)
+        return Pipeline(stages=[_k_means(k, seed)]).fit(rows)
 
 
 def fit_segments(df: DataFrame, k: int = 3, seed: int = 1) -> PipelineModel:

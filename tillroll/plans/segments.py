@@ -44,8 +44,8 @@ def cluster_income_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_customers_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three segments of customers by how they pay; the model is saved."""
-    shares, names = segments.payment_shares(history(spark, tables_dir).select("Customer_ID", "Payment_Method"))
-    model = fitted(spark, tables_dir, "payment_segments", lambda: segments.fit_payment_segments(shares, names), refit=True)
+    shares = segments.payment_shares(history(spark, tables_dir).select("Customer_ID", "Payment_Method"))
+    model = fitted(spark, tables_dir, "payment_segments", lambda: segments.fit_payment_segments(shares), refit=True)
     return segments.assign_segments(model, shares).select("Customer_ID", "sales", "main_method", "cluster")
 
 
