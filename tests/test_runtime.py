@@ -38,7 +38,7 @@ def test_versions_replace_each_other_and_keep_foreign_files(spark):
 
 
 def test_cli_runs_a_job(spark, sf0001, capsys):
-    assert "daily_sales" in cli.jobs() and len(cli.jobs()) == 63
+    assert "daily_sales" in cli.jobs() and len(cli.jobs()) == 65
     out = os.path.join(tempfile.mkdtemp(), "daily")
     cli.main(["daily_sales", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, ingest, payment, recommend, reports, revenue, segments, training
+from tillroll.plans import customers, ingest, payment, planning, recommend, reports, revenue, segments, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,7 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
     found: dict[str, Job] = {}
-    for module in (reports, customers, ingest, training, segments, revenue, payment, recommend):
+    for module in (reports, customers, planning, ingest, training, segments, revenue, payment, recommend):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -107,6 +107,11 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(exact_sum(c).cast("double"), F.lit(0.0)) + F.coalesce(large_sum(c), F.lit(0.0))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def iso_date(text: str | None) -> _dt.date | None:
     """A ``yyyy-MM-dd`` bound as a date, or None when it is not a real day."""
     if text is None or not _ISO_BOUND.match(text):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import exact_sum, large_sum, money_sum
+from tillroll.functions.parsing import exact_sum, large_sum, money_sum, utc_day
 
 SALE_KEY = ("Transaction_ID", "Product_Type")
 
@@ -25,8 +25,7 @@ def refund_report(sales: DataFrame, refunds: DataFrame) -> DataFrame:
     """
     lines = sales.where("Total_Amount > 0").dropna(subset=SALE_KEY)
     undone = lines.groupBy(*SALE_KEY).agg(F.min(F.struct(F.col("_id").alias("id"), F.col("Total_Amount").alias("total"))).alias("sale"))
-    paid = F.date_from_unix_date(F.floor(F.unix_seconds("refunded_at") / 86400).cast("int"))
-    logged = refunds.select(*SALE_KEY, _month(paid), "amount")
+    logged = refunds.select(*SALE_KEY, _month(utc_day("refunded_at")), "amount")
     # Refunds that cannot name a sale are kept out of the join, where they would all meet in one task.
     complete = F.col(SALE_KEY[0]).isNotNull() & F.col(SALE_KEY[1]).isNotNull()
     columns = ("Product_Type", "month", "amount", "sale")
