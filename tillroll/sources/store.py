@@ -8,9 +8,9 @@ as NaN (doubles) or as the quoted ``"NaN"`` marker (text), sometimes as null.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.parsing import SALE_MONTH, sale_month
 from tillroll.operators.cleaning import normalise_record
@@ -55,14 +55,10 @@ def stream_part(path: str) -> str:
     return f"{path}/{STREAM}"
 
 
-def read_store_parts(spark: SparkSession, path: str) -> DataFrame:
+def read_store_parts(spark: SparkSession, path: str, appended_schema: T.StructType) -> DataFrame:
     """The whole store at ``path``: its documents and every appended row, by
-    column name (a column missing from one part is null there)."""
+    column name (a column missing from one part is null there). The appended
+    rows' schema is given, since a stream without messages writes no file."""
     docs = spark.read.parquet(f"{path}/{DOCUMENTS}")
-    try:
-        appended = spark.read.parquet(stream_part(path))
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return docs  # nothing has been appended yet
+    appended = spark.read.schema(appended_schema).parquet(stream_part(path))
     return docs.unionByName(appended, allowMissingColumns=True)
