@@ -47,3 +47,11 @@ def quiet_shop(spark, tmp_path_factory):
 def test_daily_sales_after_ingest(spark, shop, quiet_shop):
     assert [tuple(r) for r in jobs.ingest_then_daily_sales(spark, shop).collect()] == [(NEW_YEAR, 10.0), (NEXT_DAY, 36.0)]
     assert [tuple(r) for r in jobs.ingest_then_daily_sales(spark, quiet_shop).collect()] == [(NEW_YEAR, 10.0)]
+
+
+def test_dashboard_after_ingest(spark, shop, quiet_shop):
+    def daily(folder):
+        return {r.item: r.value for r in jobs.ingest_then_dashboard(spark, folder).where("report = 'daily_sales'").collect()}
+
+    assert daily(shop) == {"2024-01-01": 10.0, "2024-01-02": 36.0}
+    assert daily(quiet_shop) == {"2024-01-01": 10.0}
