@@ -55,3 +55,10 @@ def test_dashboard_after_ingest(spark, shop, quiet_shop):
 
     assert daily(shop) == {"2024-01-01": 10.0, "2024-01-02": 36.0}
     assert daily(quiet_shop) == {"2024-01-01": 10.0}
+
+
+def test_latest_transactions_after_ingest(spark, shop, quiet_shop):
+    latest = jobs.ingest_then_latest_transactions(spark, shop).orderBy("position").collect()
+    assert sorted(r.Transaction_ID for r in latest[:8]) == list(range(1, 9))
+    assert [r.document_id for r in latest[8:]] == ["6592008000000000000000aa"]
+    assert [r.document_id for r in jobs.ingest_then_latest_transactions(spark, quiet_shop).collect()] == ["6592008000000000000000aa"]
