@@ -62,3 +62,8 @@ def test_latest_transactions_after_ingest(spark, shop, quiet_shop):
     assert sorted(r.Transaction_ID for r in latest[:8]) == list(range(1, 9))
     assert [r.document_id for r in latest[8:]] == ["6592008000000000000000aa"]
     assert [r.document_id for r in jobs.ingest_then_latest_transactions(spark, quiet_shop).collect()] == ["6592008000000000000000aa"]
+
+
+def test_ingest_stores_every_message(spark, shop):
+    stored = jobs.ingest_topic_to_store(spark, shop).collect()
+    assert sorted((r.Transaction_ID, r.Total_Amount) for r in stored) == [(n, float(n)) for n in range(1, 9)]
