@@ -67,3 +67,7 @@ def test_latest_transactions_after_ingest(spark, shop, quiet_shop):
 def test_ingest_stores_every_message(spark, shop):
     stored = jobs.ingest_topic_to_store(spark, shop).collect()
     assert sorted((r.Transaction_ID, r.Total_Amount) for r in stored) == [(n, float(n)) for n in range(1, 9)]
+
+
+def test_live_feed_shows_the_messages(spark, shop):
+    assert sorted(r.Transaction_ID for r in jobs.live_feed_from_stream(spark, shop).collect()) == list(range(1, 9))
