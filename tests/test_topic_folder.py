@@ -71,3 +71,13 @@ def test_ingest_stores_every_message(spark, shop):
 
 def test_live_feed_shows_the_messages(spark, shop):
     assert sorted(r.Transaction_ID for r in jobs.live_feed_from_stream(spark, shop).collect()) == list(range(1, 9))
+
+
+def test_topic_is_read_unchanged(spark, shop):
+    read, written = jobs.read_topic_from_earliest(spark, shop), spark.read.parquet(f"{shop}/txn_messages.parquet")
+    assert read.count() == 8 and read.exceptAll(written).count() == 0
+
+
+def test_live_results_cover_every_message(spark, shop):
+    assert [tuple(r) for r in jobs.stream_daily_sales(spark, shop).collect()] == [(NEXT_DAY, 36.0)]
+    assert jobs.publish_stream_to_topic(spark, shop).count() == 8
