@@ -81,3 +81,9 @@ def test_topic_is_read_unchanged(spark, shop):
 def test_live_results_cover_every_message(spark, shop):
     assert [tuple(r) for r in jobs.stream_daily_sales(spark, shop).collect()] == [(NEXT_DAY, 36.0)]
     assert jobs.publish_stream_to_topic(spark, shop).count() == 8
+
+
+def test_predictions_are_attached_to_every_message(spark, shop):
+    table = spark.createDataFrame([(30.0, "Female", "Toys", 5)], "Age double, Gender string, Product_Category string, prediction long")
+    found = jobs.attach_to_stream(spark, shop, table).collect()
+    assert sorted((r.Transaction_ID, r.prediction) for r in found) == [(n, None if n % 2 else 5) for n in range(1, 9)]
