@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import ingest as jobs
+from tillroll.plans import payment
 from tillroll.schema import wire_schema
 from tillroll.sources.topic import publish
 
@@ -87,3 +88,8 @@ def test_predictions_are_attached_to_every_message(spark, shop):
     table = spark.createDataFrame([(30.0, "Female", "Toys", 5)], "Age double, Gender string, Product_Category string, prediction long")
     found = jobs.attach_to_stream(spark, shop, table).collect()
     assert sorted((r.Transaction_ID, r.prediction) for r in found) == [(n, None if n % 2 else 5) for n in range(1, 9)]
+
+
+def test_payment_method_of_every_message(spark, shop):
+    found = payment.score_stream_payment_method(spark, shop).collect()
+    assert len(found) == 8 and {r.predicted for r in found} <= {"Cash", "PayPal"}
