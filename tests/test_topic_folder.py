@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import ingest as jobs
-from tillroll.plans import payment
+from tillroll.plans import payment, revenue
 from tillroll.schema import wire_schema
 from tillroll.sources.topic import publish
 
@@ -93,3 +93,8 @@ def test_predictions_are_attached_to_every_message(spark, shop):
 def test_payment_method_of_every_message(spark, shop):
     found = payment.score_stream_payment_method(spark, shop).collect()
     assert len(found) == 8 and {r.predicted for r in found} <= {"Cash", "PayPal"}
+
+
+def test_revenue_of_every_message(spark, shop):
+    found = revenue.score_stream_revenue(spark, shop).collect()
+    assert len(found) == 8 and all(1 <= r.prediction <= 8 for r in found)
